@@ -81,6 +81,16 @@ def cast_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cast_categorical(stop_visits(spark, data_dir), TEXT_COLUMNS)
 
 
+CATEGORICAL_TEXT_SQL = """
+SELECT trip_id, CAST(part AS VARCHAR) AS part, CAST(trip_id_unique AS VARCHAR) AS trip_id_unique,
+       CAST(trip_id_unique_station AS VARCHAR) AS trip_id_unique_station, line_id, direction, alternative,
+       CAST(cluster AS VARCHAR) AS cluster, station_index, station_id, CAST(station_name AS VARCHAR) AS station_name,
+       CAST(arrival_time AS VARCHAR) AS arrival_time, CAST(door_closing_time AS VARCHAR) AS door_closing_time,
+       arrival_is_estimated, latitude, longitude, mekadem_nipuach_luz, passengers_continue_menupach, passengers_up
+FROM stop_visits
+"""
+
+
 def numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the integer and floating-point columns."""
     return cleaning.numeric_columns(stop_visits(spark, data_dir))
