@@ -143,21 +143,35 @@ def numeric_view(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Long form ``(col_a, col_b, corr)`` for every ordered pair, diagonal included.
 
-    One aggregate computes each unordered pair once; pairs grow with the square
-    of the columns, which stays small for the widths a feature table has.
+    Each row emits one ``(pair, x, y)`` record per unordered pair where both
+    values are present; one grouped aggregate then computes each pair's
+    co-moments. The records are folded by map-side partial aggregation in the
+    same stage, so the shuffle carries pairs x partitions rows, and the
+    generated code stays small however many columns there are.
     """
     num = numeric_view(df, cols)
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            aggs.append(pearson(_q(a), _q(b), same=(i == j)).alias(f"c{i}_{j}"))
-            pairs.append((a, b, f"c{i}_{j}"))
-            if i != j:
-                pairs.append((b, a, f"c{i}_{j}"))
-    wide = num.agg(*aggs)
-    entries = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(n).alias("corr")) for a, b, n in pairs]
-    return wide.select(F.inline(F.array(*entries)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    cells = F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), _q(cols[i]).alias("x"), _q(cols[j]).alias("y"))
+        for i, j in pairs
+    ])
+    long = num.select(F.inline(cells)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    per_pair = long.groupBy("i", "j").agg(
+        F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+    )
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    value = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
+    corr = per_pair.select("i", "j", F.when(defined, value).alias("corr"))
+    names = F.array(*[F.lit(c) for c in cols])
+    both = corr.select("i", "j", "corr").unionByName(
+        corr.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "corr"))
+    # Pairs with no complete row produce no group; they are added back with a NULL correlation.
+    grid = [(i, j) for i in range(len(cols)) for j in range(len(cols))]
+    all_pairs = num.sparkSession.createDataFrame(grid, "i int, j int")
+    return all_pairs.join(F.broadcast(both), ["i", "j"], "left").select(
+        F.element_at(names, F.col("i") + 1).alias("col_a"), F.element_at(names, F.col("j") + 1).alias("col_b"), "corr")
 
 
 def correlations_with(df: DataFrame, target: str, candidates: Sequence[str]) -> DataFrame:
