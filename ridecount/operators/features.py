@@ -132,21 +132,33 @@ def one_hot_long(df: DataFrame, key: str, cols: Sequence[str], vocabulary: DataF
     )
 
 
-def one_hot_wide(df: DataFrame, cols: Sequence[str], vocabulary: Sequence[tuple[str, str]]) -> DataFrame:
+def sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """A quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def one_hot_wide(df: DataFrame, cols: Sequence[str], vocabulary: Sequence[tuple[str, str]],
+                 extra: Sequence[str] = ()) -> DataFrame:
     """Replace the listed columns by named 0/1 indicator columns ``{col}_{value}``.
 
     ``vocabulary`` is a list of ``(column_name, value)`` pairs, normally from
     ``one_hot_vocabulary`` and bounded by the number of category values.
-    Unseen values and NULL give all zeros.
+    Unseen values and NULL give all zeros. The indicators are one
+    ``selectExpr``, so thousands of them are parsed and analysed once in the
+    JVM. ``extra`` holds further SQL select expressions placed before them.
     """
     types = _types(df)
-    indicators = {}
-    for c, v in vocabulary:
-        indicators[f"{c}_{v}"] = F.coalesce(
-            (category_text(_q(c), types[c]) == F.lit(v)).cast("int"), F.lit(0)
-        )
-    keep = [_q(c) for c in df.columns if c not in set(cols)]
-    return df.select(*keep, *[expr.alias(name) for name, expr in indicators.items()])
+    texts = {f"_cat_{i}": category_text(_q(c), types[c]) for i, c in enumerate(cols)}
+    index = {c: i for i, c in enumerate(cols)}
+    keep = [sql_name(c) for c in df.columns if c not in set(cols)]
+    indicators = [f"CASE WHEN _cat_{index[c]} = {sql_text(v)} THEN 1 ELSE 0 END AS {sql_name(f'{c}_{v}')}"
+                  for c, v in vocabulary]
+    return df.withColumns(texts).selectExpr(*keep, *extra, *indicators)
 
 
 def small_side(df: DataFrame, limit: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from ridecount.functions import arrival_hour, flag_to_int, nan_to_null
 from ridecount.operators.cleaning import drop_incomplete_rows, drop_invalid_times
-from ridecount.operators.features import category_values, one_hot_long
+from ridecount.operators.features import category_values, one_hot_long, one_hot_wide
 from ridecount.operators.sampling import subsample_and_split
 from ridecount.schema import ID_COLUMNS, KEY, LABEL, ONE_HOT_COLUMNS
 from ridecount.sources.csv_files import write_csv
@@ -73,45 +73,18 @@ def clean_training_rows(train: DataFrame) -> DataFrame:
     return drop_invalid_times(drop_incomplete_rows(nan_as_null(train)).dropDuplicates(), "arrival_time")
 
 
-def _sql_text(value: str) -> str:
-    """A SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _sql_name(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def encode_wide(df: DataFrame, vocab_pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Identifiers dropped, indicators named ``{column}_{value}``, the hour and its powers, the flag as 1/0.
-
-    Built as one ``selectExpr`` so a vocabulary of thousands of values is
-    parsed and analysed once in the JVM instead of column by column.
-    """
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    category = set(ONE_HOT_COLUMNS)
-    exprs = []
-    for c in df.columns:
-        if c in ID_COLUMNS or c in category:
-            continue
-        if c == "arrival_time":
-            exprs.append("_hour AS arrival_hour")
-            exprs += ["CAST(_hour AS BIGINT) * _hour AS `arrival_hour^2`",
-                      "CAST(_hour AS BIGINT) * _hour * _hour AS `arrival_hour^3`"]
-        elif c == "arrival_is_estimated":
-            if types[c] == "boolean":
-                exprs.append("CASE WHEN arrival_is_estimated THEN 1 ELSE 0 END AS arrival_is_estimated")
-            else:
-                exprs.append("CASE WHEN upper(CAST(arrival_is_estimated AS STRING)) = 'TRUE' THEN 1 ELSE 0 END "
-                             "AS arrival_is_estimated")
-        else:
-            exprs.append(_sql_name(c))
-    for c, v in vocab_pairs:
-        exprs.append(f"CASE WHEN _cat_{c} = {_sql_text(v)} THEN 1 ELSE 0 END AS {_sql_name(f'{c}_{v}')}")
-    texts = {f"_cat_{c}": F.col(c).cast("bigint").cast("string") if types[c] in ("bigint", "int") else
-             F.col(c).cast("string") for c in ONE_HOT_COLUMNS}
-    staged = df.withColumns({**texts, "_hour": arrival_hour(F.col("arrival_time"))})
-    return staged.selectExpr(*exprs)
+    """Identifiers dropped, indicators named ``{column}_{value}``, the hour and its powers, the flag as 1/0."""
+    flag_type = df.schema["arrival_is_estimated"].dataType.simpleString()
+    flag = ("CASE WHEN arrival_is_estimated THEN 1 ELSE 0 END" if flag_type == "boolean" else
+            "CASE WHEN upper(CAST(arrival_is_estimated AS STRING)) = 'TRUE' THEN 1 ELSE 0 END")
+    staged = df.drop(*[c for c in ID_COLUMNS if c in df.columns]).withColumns({
+        "_hour": arrival_hour(F.col("arrival_time")),
+        "arrival_is_estimated": F.expr(flag),
+    }).drop("arrival_time")
+    hours = ["_hour AS arrival_hour", "CAST(_hour AS BIGINT) * _hour AS `arrival_hour^2`",
+             "CAST(_hour AS BIGINT) * _hour * _hour AS `arrival_hour^3`"]
+    return one_hot_wide(staged, ONE_HOT_COLUMNS, vocab_pairs, extra=hours).drop("_hour")
 
 
 def prepare_training_features(df: DataFrame, output_dir: str | None = None, fraction: float = 0.05,
