@@ -24,19 +24,20 @@ FOREST_BINS = 256
 LABEL_COLUMN = "_label"
 
 # Model presets. Spark caps tree depth at 30, which stands in for "no depth limit".
-# Forests split on 256 quantile bins rather than MLlib's default 32, which comes much
-# closer to splitting on exact thresholds (held-out RMSE 0.977 -> 0.938 of the mean
-# predictor's on the bus visits, for 20% more fitting time).
+# Forests split on many more quantile bins than MLlib's default 32, to come close to
+# splitting on exact thresholds: on the bus visits, held-out RMSE of the depth-10 forest
+# falls from 0.977 (32 bins) to 0.938 (256) and 0.912 (1024) of the mean predictor's on
+# six features, and from 0.963 (256) to 0.884 (1024) on all numeric columns. Deeper
+# forests pay for bins in extra passes, so they keep 256.
 # Spark fits each boosting stage to twice the residual under squared loss, so a
 # step size of half the nominal learning rate gives the nominal rate.
 PRESETS: dict[str, dict] = {
     "rf_unbounded": {"kind": "forest", "numTrees": 100, "maxDepth": 30},
-    "rf_depth10": {"kind": "forest", "numTrees": 100, "maxDepth": 10},
+    "rf_depth10": {"kind": "forest", "numTrees": 100, "maxDepth": 10, "maxBins": 1024},
     "rf_tuned": {"kind": "forest", "numTrees": 117, "maxDepth": 18, "minInstancesPerNode": 2, "bootstrap": True},
     "gbt": {"kind": "boosting", "maxIter": 100, "maxDepth": 5, "stepSize": 0.05},
-    # Histogram-binned boosting at nominal rate 0.3 with 256 bins. MLlib trees have no
-    # L2 leaf-weight penalty, so runs of this preset are named ``histogram_boosting_no_l2``.
-    "gbt_hist": {"kind": "boosting", "maxIter": 100, "maxDepth": 5, "stepSize": 0.15, "maxBins": 256},
+    # Histogram boosting with an L2 leaf penalty, fitted by ``ridecount.operators.boosting``.
+    "hist_boost": {"kind": "histogram", "rounds": 100, "max_depth": 5, "rate": 0.3, "bins": 256, "l2": 1.0},
 }
 
 
@@ -115,6 +116,12 @@ def tree_memory_mb() -> int:
 def fit_model(train: DataFrame, features: Sequence[str], label: str, preset: str | dict = "rf_depth10",
               seed: int = 42, **overrides):
     """Fit a preset on the labelled rows of ``train``; the persisted input is released after the fit."""
+    params = dict(PRESETS[preset] if isinstance(preset, str) else preset)
+    if params.get("kind") == "histogram":
+        from ridecount.operators.boosting import fit_histogram_boosting as fit_boosting
+        params.pop("kind")
+        params.update(overrides)
+        return fit_boosting(train, features, label, **params)
     rows = training_rows(train, features, label)
     try:
         return estimator(preset, seed, **overrides).fit(rows)
@@ -134,12 +141,19 @@ def fit_gradient_boosting(train: DataFrame, features: Sequence[str], label: str,
 
 
 def fit_histogram_boosting(train: DataFrame, features: Sequence[str], label: str, seed: int = 42, **overrides):
-    """Boosted trees over 256 quantile bins at nominal rate 0.3, without a leaf penalty."""
-    return fit_model(train, features, label, "gbt_hist", seed, **overrides)
+    """Boosted trees over 256 quantile bins at rate 0.3 with an L2 leaf-weight penalty of 1."""
+    return fit_model(train, features, label, "hist_boost", seed, **overrides)
+
+
+def _is_histogram_model(model) -> bool:
+    from ridecount.operators.boosting import HistogramBoostingModel
+    return isinstance(model, HistogramBoostingModel)
 
 
 def predict(model, df: DataFrame, features: Sequence[str], keep: Sequence[str], out: str = "prediction") -> DataFrame:
     """Score rows: ``keep`` columns plus the raw model output."""
+    if _is_histogram_model(model):
+        return model.transform(df, keep, out)
     scored = model.transform(assemble(df, features, keep=keep))
     return scored.select(*[q(c) for c in keep], F.col(model.getPredictionCol()).alias(out))
 
@@ -154,7 +168,8 @@ def predict_counts(model, df: DataFrame, features: Sequence[str], keep: Sequence
 def feature_importances(model, features: Sequence[str]) -> DataFrame:
     """``(feature, importance)`` from a tree ensemble's impurity importances (sum 1)."""
     spark = _session()
-    values = model.featureImportances.toArray().tolist()
+    values = (model.feature_importances() if _is_histogram_model(model)
+              else model.featureImportances.toArray().tolist())
     return spark.createDataFrame([(f, float(v)) for f, v in zip(features, values)], "feature string, importance double")
 
 

@@ -155,7 +155,7 @@ def tuned_forecast(df: DataFrame, output_dir: str, seed: int | None = 42, preset
 CONTEST = [
     ("random_forest", 1, "rf_depth10"),
     ("gradient_boosting", 2, "gbt"),
-    ("histogram_boosting_no_l2", 3, "gbt_hist"),
+    ("histogram_boosting", 3, "hist_boost"),
 ]
 
 
@@ -180,9 +180,9 @@ def compare_models(df: DataFrame, output_dir: str, threshold: float = 0.1, seed:
     prepared = stats.fill_and_scale(split)
     fitted = [(name, pos, models.fit_model(prepared.where(~F.col("is_test")), features, LABEL, preset, 42))
               for name, pos, preset in contest]
-    scored = models.assemble(prepared.where(F.col("is_test")), features, keep=[KEY, LABEL])
+    scored = prepared.where(F.col("is_test")).select(KEY, LABEL, *features)
     for i, (_, _, model) in enumerate(fitted):
-        scored = model.setPredictionCol(f"_raw{i}").transform(scored)
+        scored = models.predict(model, scored, features, keep=scored.columns, out=f"_raw{i}")
     scored_path = f"{output_dir}/scored"
     scored.select(KEY, LABEL, *[to_count(f"_raw{i}").alias(f"_c{i}") for i in range(len(fitted))]) \
         .write.mode("overwrite").parquet(scored_path)

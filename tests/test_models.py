@@ -77,3 +77,19 @@ def test_scoring_features_use_training_names(spark):
     indicator = scoring.where(F.col("feature").rlike("^(part|line_id|alternative|station_id|station_index|cluster)_"))
     assert indicator.where(F.col("value") != 1).count() == 0
     assert train.where(F.col("value") == 0).count() == 0
+
+
+def test_histogram_boosting_recovers_a_step(spark):
+    from ridecount.operators.boosting import fit_histogram_boosting
+    rows = [(i / 100, 10.0 if i > 50 else 0.0, f"r{i}") for i in range(100)]
+    df = spark.createDataFrame(rows, "x double, y double, k string")
+    exact = fit_histogram_boosting(df, ["x"], "y", rounds=1, max_depth=1, rate=1.0, bins=200, l2=0.0)
+    preds = {r.k: r.prediction for r in exact.transform(df, ["k"]).collect()}
+    assert preds["r10"] == pytest.approx(0.0) and preds["r90"] == pytest.approx(10.0)
+    penalised = fit_histogram_boosting(df, ["x"], "y", rounds=1, max_depth=1, rate=1.0, bins=200, l2=1.0)
+    tree = penalised.trees[0]
+    left_rows, right_rows = 51, 49
+    base = penalised.base
+    assert tree.value[1] == pytest.approx(-(left_rows * base - 0.0) / (left_rows + 1))
+    assert tree.value[2] == pytest.approx(-(right_rows * base - 10.0 * right_rows) / (right_rows + 1))
+    assert penalised.feature_importances() == [1.0]
