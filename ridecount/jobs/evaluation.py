@@ -211,3 +211,22 @@ def collect_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     nested = F.transform(F.array_sort(items),
                          lambda s: F.struct(s["feature"].alias("feature"), s["importance"].alias("importance")))
     return per_run.select(F.col("percentage").cast("int"), "rows", "mae", "rmse", nested.alias("importances"))
+
+
+def metrics_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in count metrics per bus line, to find the lines where predictions are worst.
+
+    One grouped aggregate with map-side partial aggregation, so the line that
+    carries a tenth of all rows is pre-aggregated in every task.
+    """
+    return evaluation.regression_metrics(_counted(spark, data_dir), LABEL, "prediction", by=["line_id"]).select(
+        "line_id", "rows", "mae", "mse", "rmse")
+
+
+METRICS_BY_LINE_SQL = f"""
+SELECT line_id, count(*) AS rows, avg(abs(prediction - passengers_up)) AS mae,
+       avg((prediction - passengers_up) * (prediction - passengers_up)) AS mse,
+       sqrt(avg((prediction - passengers_up) * (prediction - passengers_up))) AS rmse
+FROM ({_COUNTED_SQL}) WHERE passengers_up IS NOT NULL AND prediction IS NOT NULL
+GROUP BY line_id
+"""

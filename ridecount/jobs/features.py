@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from ridecount.functions import nan_to_null
 from ridecount.functions import to_count as count_of
 from ridecount.jobs.cleaning import VALID_TIME_PREDICATE_SQL, stop_visits
@@ -121,3 +122,27 @@ FROM (SELECT trip_id_unique_station,
              CASE WHEN isnan(passengers_continue_menupach) THEN NULL
                   ELSE passengers_continue_menupach / 4 - 1 END AS raw FROM stop_visits)
 """
+
+
+def boardings_by_stop_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled visits, total and mean boardings per stop and hour of arrival (invalid times left out).
+
+    The demand table behind the hour features: one grouped aggregate,
+    pre-aggregated per task, so popular stops never gather in one task.
+    """
+    df = features.add_hour(stop_visits(spark, data_dir), "arrival_time", "arrival_hour")
+    labelled = df.where(F.col("passengers_up").isNotNull() & F.col("arrival_hour").isNotNull())
+    return labelled.groupBy("station_id", "arrival_hour").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.sum("passengers_up").alias("boardings"),
+        F.avg("passengers_up").alias("mean_boardings"),
+    )
+
+
+BOARDINGS_BY_STOP_HOUR_SQL = f"""
+SELECT station_id, arrival_hour, count(*) AS visits, sum(passengers_up) AS boardings,
+       avg(passengers_up) AS mean_boardings
+FROM ({ARRIVAL_HOUR_SQL.replace("SELECT trip_id_unique_station,", "SELECT station_id, passengers_up,")})
+WHERE passengers_up IS NOT NULL AND arrival_hour IS NOT NULL
+GROUP BY station_id, arrival_hour
+"""

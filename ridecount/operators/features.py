@@ -7,9 +7,9 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegralType, NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
-from ridecount.functions import arrival_clock, arrival_hour, flag_to_int, nan_to_null, to_count, to_double
+from ridecount.functions import arrival_clock, arrival_hour, flag_to_int, to_double
 
 
 def _q(name: str) -> Column:
@@ -54,11 +54,6 @@ def encode_flag(df: DataFrame, col: str = "arrival_is_estimated") -> DataFrame:
     return df.withColumn(col, flag_to_int(_q(col), _types(df)[col]))
 
 
-def add_count(df: DataFrame, raw: str, out: str) -> DataFrame:
-    """Add a non-negative integer count from a real-valued prediction."""
-    return df.withColumn(out, to_count(_q(raw)))
-
-
 def category_text(c: Column, data_type) -> Column:
     """The text form of a category value; integers in decimal."""
     if isinstance(data_type, IntegralType):
@@ -185,11 +180,3 @@ def numeric_features(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Make the listed columns doubles (flags 1/0, NaN NULL) and keep the rest."""
     types = _types(df)
     return df.withColumns({c: to_double(_q(c), types[c]) for c in cols})
-
-
-def flag_or_null(df: DataFrame, col: str) -> Column:
-    """A flag as 1.0/0.0 with NULL kept."""
-    t = _types(df)[col]
-    if isinstance(t, BooleanType):
-        return _q(col).cast("double")
-    return nan_to_null(_q(col).cast("double"))

@@ -26,7 +26,6 @@ from ridecount.sources.exports import require_rows
 
 # Plain numeric features kept as they are, in output order.
 PLAIN_FEATURES = ["direction", "latitude", "longitude", "mekadem_nipuach_luz", "passengers_continue_menupach"]
-HOUR_FEATURES = ["arrival_hour", "arrival_hour^2", "arrival_hour^3"]
 WIDE_LIMIT = 20_000
 BROADCAST_LIMIT = 1_000_000
 
