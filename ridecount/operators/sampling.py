@@ -61,7 +61,9 @@ def split_train_test_exact(df: DataFrame, key: str, test_size: float = 0.2, seed
     alone. Only the one key at the boundary may be split between the sides;
     its copies are interchangeable, so its test quota is spread over the
     partitions that hold it by their row counts, and within one partition the
-    first rows in scan order take it.
+    first rows in scan order take it. Copies are told apart by their scan
+    position, which is stable when the input is read from files; an input
+    whose row order changes between jobs should be checkpointed first.
     """
     spark = df.sparkSession
     salt = f"{seed}:"
