@@ -71,7 +71,7 @@ def _labelled(df: DataFrame, label: str) -> DataFrame:
 
 def save_fill_scale(stats: FillScale, path: str, spark) -> None:
     spark.createDataFrame(stats.to_rows(), "feature string, position int, mean double, stddev double") \
-        .coalesce(1).write.mode("overwrite").parquet(path)
+        .coalesce(1).write.parquet(path)
 
 
 def load_fill_scale(spark, path: str) -> FillScale:
@@ -81,7 +81,7 @@ def load_fill_scale(spark, path: str) -> FillScale:
 
 def _write_metrics(spark, metrics: dict, path: str) -> None:
     spark.createDataFrame([(json.dumps(metrics, sort_keys=True),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(path)
+        .write.text(path)
 
 
 def _metrics_row(scored: DataFrame, label: str, count: str) -> dict:
@@ -96,7 +96,7 @@ def score_and_write(model, test: DataFrame, features: Sequence[str], output_dir:
     scored_path = f"{output_dir}/scored"
     models.predict(model, test, features, keep=[key, label], out="_raw") \
         .select(key, label, to_count("_raw").alias("_count")) \
-        .write.mode("overwrite").parquet(scored_path)
+        .write.parquet(scored_path)
     scored = spark.read.parquet(scored_path)
     write_predictions(scored.select(key, F.col("_count").alias(LABEL)), f"{output_dir}/{csv_name}")
     metrics = _metrics_row(scored, label, "_count")
@@ -117,7 +117,7 @@ def forecast(frame: DataFrame, features: Sequence[str], output_dir: str, preset:
     stats = fit_fill_scale(train, features)
     prepared = stats.fill_and_scale(split)
     model = models.fit_model(prepared.where(~F.col("is_test")), features, label, preset, model_seed)
-    model.write().overwrite().save(f"{output_dir}/model")
+    model.write().save(f"{output_dir}/model")
     save_fill_scale(stats, f"{output_dir}/fill_scale", spark)
     predictions, metrics = score_and_write(model, prepared.where(F.col("is_test")), features, output_dir, key, label)
     metrics.update({"seed": seed, "preset": preset, "features": features})
@@ -185,7 +185,7 @@ def compare_models(df: DataFrame, output_dir: str, threshold: float = 0.1, seed:
         scored = models.predict(model, scored, features, keep=scored.columns, out=f"_raw{i}")
     scored_path = f"{output_dir}/scored"
     scored.select(KEY, LABEL, *[to_count(f"_raw{i}").alias(f"_c{i}") for i in range(len(fitted))]) \
-        .write.mode("overwrite").parquet(scored_path)
+        .write.parquet(scored_path)
     table = spark.read.parquet(scored_path)
     y = F.col(LABEL).cast("double")
     aggs = []
@@ -301,7 +301,7 @@ def fit_scoring_model(stop_visits: DataFrame, preset: str = "rf_unbounded", outp
     stats = fit_fill_scale(frame, BASELINE_FEATURES)
     model = models.fit_model(stats.fill_and_scale(frame), BASELINE_FEATURES, LABEL, preset, 42)
     if output_dir:
-        model.write().overwrite().save(f"{output_dir}/model")
+        model.write().save(f"{output_dir}/model")
         save_fill_scale(stats, f"{output_dir}/fill_scale", stop_visits.sparkSession)
     return ScoringModel(stats, model, list(BASELINE_FEATURES))
 
