@@ -93,3 +93,11 @@ def test_histogram_boosting_recovers_a_step(spark):
     assert tree.value[1] == pytest.approx(-(left_rows * base - 0.0) / (left_rows + 1))
     assert tree.value[2] == pytest.approx(-(right_rows * base - 10.0 * right_rows) / (right_rows + 1))
     assert penalised.feature_importances() == [1.0]
+
+
+def test_histogram_boosting_keeps_feature_columns(spark):
+    from ridecount.operators.boosting import fit_histogram_boosting
+    df = spark.createDataFrame([(i / 10, float(i % 3), f"r{i}") for i in range(30)], "x double, y double, k string")
+    model = fit_histogram_boosting(df, ["x"], "y", rounds=2, max_depth=2, bins=8)
+    out = model.transform(df, ["k", "x"])
+    assert out.columns == ["k", "x", "prediction"] and out.count() == 30
