@@ -92,7 +92,7 @@ def _memory_mb(text: str) -> int:
 
 
 def tree_memory_mb() -> int:
-    """Per-task memory for tree split statistics, 128 MB to 2 GB.
+    """Per-task memory for tree split statistics, 32 MB to 2 GB.
 
     Every training task holds statistics for one group of nodes of that
     size, so the budget is half an executor's heap divided by the tasks it
@@ -110,7 +110,7 @@ def tree_memory_mb() -> int:
             tasks = int(sc.getConf().get("spark.executor.cores", "1"))
     except Exception:
         return 256
-    return int(max(128, min(2048, heap // (2 * max(1, tasks)))))
+    return int(max(32, min(2048, heap // (2 * max(1, tasks)))))
 
 
 def fit_model(train: DataFrame, features: Sequence[str], label: str, preset: str | dict = "rf_depth10",
