@@ -81,12 +81,22 @@ def prepare_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row counts computed on key-less feature rows, then paired with their keys by row id."""
-    numbered = with_row_id(split_train_test(stop_visits(spark, data_dir), KEY, 0.2, 42))
+    visits = stop_visits(spark, data_dir).select(KEY, "passengers_continue_menupach")
+    numbered = with_row_id(split_train_test(visits, KEY, 0.2, 42))
     features = numbered.where("is_test").select("row_id", "passengers_continue_menupach")
     preds = features.select("row_id", to_count(F.col("passengers_continue_menupach") / 4 - 1).alias(LABEL))
     return attach(preds, numbered.select("row_id", KEY), "row_id", KEY).select(KEY, LABEL)
 
 
+ATTACHED_COUNTS_SQL = """
+SELECT trip_id_unique_station,
+       CASE WHEN passengers_continue_menupach IS NULL OR isnan(passengers_continue_menupach) THEN NULL
+            ELSE greatest(0, CAST(round_even(passengers_continue_menupach / 4 - 1, 0) AS BIGINT)) END AS passengers_up
+FROM stop_visits
+WHERE ('0x' || substr(md5('42:' || trip_id_unique_station), 1, 8))::BIGINT < 858993459
+"""
+
+
 def combine_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text columns and coerced numeric columns of the same rows put side by side by row id."""
     numbered = with_row_id(stop_visits(spark, data_dir))
