@@ -70,3 +70,15 @@ def test_require_rows_raises_on_empty(spark):
     with pytest.raises(ValueError):
         require_rows(spark.createDataFrame([], "a int"), "training table")
     assert require_rows(spark.createDataFrame([(1,)], "a int")).count() == 1
+
+
+def test_combine_columns_keeps_every_row_once(spark):
+    from ridecount.jobs import outputs
+    from ridecount.schema import STOP_VISIT_COLUMNS, TEXT_COLUMNS
+    combined = outputs.combine_columns(spark, data_dir("odd"))
+    visits = spark.read.parquet(f"{data_dir('odd')}/stop_visits.parquet")
+    assert set(combined.columns) == set(STOP_VISIT_COLUMNS) | {"row_id"}
+    assert combined.count() == visits.count()
+    assert combined.select("row_id").distinct().count() == visits.count()
+    text = combined.select(*TEXT_COLUMNS)
+    assert text.exceptAll(visits.select(*TEXT_COLUMNS)).count() == 0
