@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridecount.operators import cleaning
 from ridecount.schema import (
@@ -175,7 +174,3 @@ SELECT trip_id_unique_station, 'duplicate' FROM numbered WHERE copy_no > 1
 UNION ALL
 SELECT trip_id_unique_station, 'invalid_time' FROM numbered WHERE copy_no = 1 AND NOT {VALID_TIME_PREDICATE_SQL}
 """
-
-
-def keep_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stop_visits(spark, data_dir).where(F.col(LABEL).isNotNull())

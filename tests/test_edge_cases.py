@@ -179,3 +179,15 @@ def test_running_totals_and_stump(spark):
     stump = fit_stump(spark.createDataFrame(rows, "x double, y bigint"), "x", "y").first()
     assert (stump.threshold, stump.left_rows, stump.right_rows) == (2.0, 3, 2)
     assert stump.left_mean == pytest.approx(1 / 3) and stump.right_mean == pytest.approx(11.0)
+
+
+def test_interactions_and_powers(spark):
+    df = spark.createDataFrame([(2.0, 3.0, 4.0, 7), (None, 1.0, 2.0, None)], "a double, b double, c double, h int")
+    out = features.add_interactions(df, ["a", "b", "c"])
+    assert out.columns[-3:] == ["a b", "a c", "b c"]
+    first, second = out.collect()
+    assert (first["a b"], first["a c"], first["b c"]) == (6.0, 8.0, 12.0)
+    assert second["a b"] is None and second["b c"] == 2.0
+    powers = features.add_powers(df, "h").collect()
+    assert (powers[0]["h^2"], powers[0]["h^3"]) == (49, 343)
+    assert powers[1]["h^2"] is None

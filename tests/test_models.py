@@ -101,3 +101,15 @@ def test_histogram_boosting_keeps_feature_columns(spark):
     model = fit_histogram_boosting(df, ["x"], "y", rounds=2, max_depth=2, bins=8)
     out = model.transform(df, ["k", "x"])
     assert out.columns == ["k", "x", "prediction"] and out.count() == 30
+
+
+def test_saved_scoring_model_gives_the_same_counts(spark, tmp_path):
+    visits = spark.read.parquet(f"{data_dir('odd')}/stop_visits.parquet")
+    to_score = spark.read.parquet(f"{data_dir('odd')}/visits_to_score.parquet")
+    small = {"kind": "forest", "numTrees": 3, "maxDepth": 3}
+    fitted = forecasting.fit_scoring_model(visits, preset=small, output_dir=str(tmp_path / "model"))
+    loaded = forecasting.load_scoring_model(spark, str(tmp_path / "model"))
+    first, again = fitted.score(to_score), loaded.score(to_score)
+    assert first.count() == to_score.count()
+    assert first.where(F.col(LABEL).isNull()).count() == 0
+    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
