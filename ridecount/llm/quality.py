@@ -136,9 +136,21 @@ def group_sizes(passed: DataFrame) -> DataFrame:
 
 
 def squared_distance():
-    size = len(FEATURES)
-    away = [F.col("x")[i] - F.col("centre")[i] for i in range(size)]
-    return sum(away[i] * away[j] * F.col("precision")[i * size + j] for i in range(size) for j in range(size))
+    """Mahalanobis distance of ``x`` from ``centre`` by ``precision``, squared; null where there is no centre."""
+
+    @F.arrow_udf("double")
+    def distance(x: pa.Array, centre: pa.Array, precision: pa.Array) -> pa.Array:
+        size = len(FEATURES)
+        known = centre.is_valid().to_numpy(zero_copy_only=False)
+        out = np.full(len(x), np.nan)
+        if known.any():
+            rows = np.flatnonzero(known)
+            point, middle, shape = (column.take(pa.array(rows)).flatten().to_numpy() for column in (x, centre, precision))
+            away = point.reshape(-1, size) - middle.reshape(-1, size)
+            out[rows] = np.einsum("ri,rij,rj->r", away, shape.reshape(-1, size, size), away)
+        return pa.array(out, mask=~known)
+
+    return distance("x", "centre", "precision")
 
 
 def concentrate(rows: DataFrame, shapes: DataFrame, group: list[str]) -> DataFrame:
