@@ -216,7 +216,8 @@ def compared(docs: DataFrame, members: DataFrame, rarity: np.ndarray, least_simi
         return pa.table({"a": node[moved], "b": node[linked[moved]]})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = texts.join(members, texts.doc_id.eqNullSafe(members["first"])).drop("doc_id", "first")
+    # A broadcast would do while few texts have copies; this way the work grows evenly with the corpus.
+    texts = texts.join(members.hint("merge"), texts.doc_id.eqNullSafe(members["first"])).drop("doc_id", "first")
     tile_type = "array<struct<band: bigint, low: int, high: int>>"
     sets = texts.select("node", "text", "tiles").mapInArrow(
         shingles, f"node long, tiles {tile_type}, hashes binary, weights binary")
