@@ -1,9 +1,8 @@
 """Regression models on MLlib, and the exact one-split tree.
 
 Features arrive as named double columns; they are assembled into a vector only
-right before the estimator. Training rows are spread over at least the
-session's default parallelism and persisted once, since MLlib makes one pass
-over them per tree level.
+right before the estimator. Training rows are dealt out by a hash of their values
+and persisted once, since MLlib makes one pass over them per tree level.
 """
 
 from __future__ import annotations
@@ -21,23 +20,24 @@ from ridecount.functions import nan_to_null, to_count
 
 FEATURES_VECTOR = "_features"
 FOREST_BINS = 256
+MIN_PARTS = 16
+ROWS_PER_PART = 50_000
 LABEL_COLUMN = "_label"
 
 # Model presets. Spark caps tree depth at 30, which stands in for "no depth limit".
-# Forests split on many more quantile bins than MLlib's default 32, to come close to
-# splitting on exact thresholds: on the bus visits, held-out RMSE of the depth-10 forest
-# falls from 0.977 (32 bins) to 0.938 (256) and 0.912 (1024) of the mean predictor's on
-# six features, and from 0.963 (256) to 0.884 (1024) on all numeric columns. Deeper
-# forests pay for bins in extra passes, so they keep 256.
+# Forests split on many more quantile bins than MLlib's default 32, to come close to splitting on
+# exact thresholds. Deeper forests pay for bins in extra passes, so they keep fewer. Boosted trees need
+# a least number of rows per leaf, or their many rounds fit the few very large counts.
 # Spark fits each boosting stage to twice the residual under squared loss, so a
 # step size of half the nominal learning rate gives the nominal rate.
 PRESETS: dict[str, dict] = {
     "rf_unbounded": {"kind": "forest", "numTrees": 100, "maxDepth": 30},
     "rf_depth10": {"kind": "forest", "numTrees": 100, "maxDepth": 10, "maxBins": 1024},
     "rf_tuned": {"kind": "forest", "numTrees": 117, "maxDepth": 18, "minInstancesPerNode": 2, "bootstrap": True},
-    "gbt": {"kind": "boosting", "maxIter": 100, "maxDepth": 5, "stepSize": 0.05},
+    "gbt": {"kind": "boosting", "maxIter": 100, "maxDepth": 5, "stepSize": 0.05, "minInstancesPerNode": 20},
     # Histogram boosting with an L2 leaf penalty, fitted by ``ridecount.operators.boosting``.
-    "hist_boost": {"kind": "histogram", "rounds": 100, "max_depth": 5, "rate": 0.3, "bins": 256, "l2": 1.0},
+    "hist_boost": {"kind": "histogram", "rounds": 100, "max_depth": 5, "rate": 0.3, "bins": 256, "l2": 1.0,
+                   "min_child_weight": 100.0},
 }
 
 
@@ -45,10 +45,14 @@ def q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a frame at least the default parallelism in partitions, so small inputs still train in parallel."""
-    want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+def spread(df: DataFrame, order: str) -> DataFrame:
+    """Deal rows out by the column ``order``, which it drops, and sort each part.
+
+    Trees depend on how rows are partitioned. The number of parts follows from the row count alone, so that
+    the same rows give the same model on any cluster.
+    """
+    parts = max(MIN_PARTS, -(-df.count() // ROWS_PER_PART))
+    return df.repartition(parts, order).sortWithinPartitions(order).drop(order)
 
 
 def assemble(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -61,8 +65,9 @@ def assemble(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -
 
 def training_rows(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Assembled labelled rows, spread and persisted for the passes of a fit."""
-    rows = df.where(q(label).isNotNull()).withColumn(LABEL_COLUMN, q(label).cast("double"))
-    out = spread(assemble(rows, features, keep=[LABEL_COLUMN]))
+    order = F.xxhash64(*[q(f).cast("double") for f in features], q(label).cast("double"))
+    rows = df.where(q(label).isNotNull()).withColumns({LABEL_COLUMN: q(label).cast("double"), "_order": order})
+    out = spread(assemble(rows, features, keep=[LABEL_COLUMN, "_order"]), "_order")
     return out.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -276,4 +281,4 @@ def fit_stump(df: DataFrame, feature: str, label: str) -> DataFrame:
 
 def _session():
     from pyspark.sql import SparkSession
-    return SparkSession.getActiveSession()
+    return SparkSession.builder.getOrCreate()

@@ -12,8 +12,10 @@ import json
 import logging
 import random
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,10 +109,10 @@ def score_and_write(model, test: DataFrame, features: Sequence[str], output_dir:
 def forecast(frame: DataFrame, features: Sequence[str], output_dir: str, preset: str = "rf_unbounded",
              seed: int = 42, test_size: float = 0.2, drop_empty: bool = False, key: str = KEY,
              label: str = LABEL, model_seed: int = 42, with_importances: bool = False) -> Forecast:
-    """Hash split, fill and scale on labelled training rows, fit a preset, score and evaluate test rows."""
+    """Hash split, fill and scale on all training rows, fit a preset to the labelled ones, score and evaluate."""
     spark = frame.sparkSession
     split = split_train_test(frame, key, test_size, seed)
-    train = _labelled(split.where(~F.col("is_test")), label)
+    train = split.where(~F.col("is_test"))
     features = list(features)
     if drop_empty:
         features = non_empty_columns(train, features)
@@ -170,7 +172,7 @@ def compare_models(df: DataFrame, output_dir: str, threshold: float = 0.1, seed:
     spark = df.sparkSession
     frame, candidates = engineered_frame(df, products=False)
     split = split_train_test(frame, KEY, 0.2, seed)
-    train = _labelled(split.where(~F.col("is_test")), LABEL)
+    train = split.where(~F.col("is_test"))
     corr = correlations_with(train, LABEL, candidates).where(F.abs("corr") > F.lit(threshold)).collect()
     picked = {r.feature for r in corr}
     features = [c for c in candidates if c in picked]
@@ -209,6 +211,7 @@ def compare_models(df: DataFrame, output_dir: str, threshold: float = 0.1, seed:
 
 
 LEARNING_FRACTIONS = (0.05, 0.2, 0.5, 0.75)
+LEARNING_BINS = 64
 
 
 def learning_curve(df: DataFrame, output_dir: str, fractions: Sequence[float] = LEARNING_FRACTIONS,
@@ -220,25 +223,32 @@ def learning_curve(df: DataFrame, output_dir: str, fractions: Sequence[float] =
     """
     spark = df.sparkSession
     frame, candidates = engineered_frame(df)
-    summaries = []
-    for f in fractions:
-        pct = int(round(f * 100))
-        sample = sample_fraction(frame, KEY, f, seed)
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def run(fraction: float) -> tuple:
+        pct = int(round(fraction * 100))
+        sample = sample_fraction(frame, KEY, fraction, seed)
         sample_rows = sample.count()
         split = split_train_test(sample, KEY, 0.2, seed)
         features = non_empty_columns(sample, candidates)
-        train = _labelled(split.where(~F.col("is_test")), LABEL)
-        stats = fit_fill_scale(train, features)
+        stats = fit_fill_scale(split.where(~F.col("is_test")), features)
         prepared = stats.fill_and_scale(split)
-        model = models.fit_model(prepared.where(~F.col("is_test")), features, LABEL, preset, 42)
+        model = models.fit_model(prepared.where(~F.col("is_test")), features, LABEL, preset, 42, maxBins=LEARNING_BINS)
         name = run_output_name(pct)
         run_dir = f"{output_dir}/run_{pct}"
         _, metrics = score_and_write(model, prepared.where(F.col("is_test")), features, run_dir, csv_name=name)
         imps = model.featureImportances.toArray().tolist()
         ranked = sorted(zip(features, imps), key=lambda t: (-t[1], t[0].encode("utf-8")))
-        summaries.append((pct, sample_rows, metrics["mae"], metrics["rmse"],
-                          [(n, float(v)) for n, v in ranked], f"{run_dir}/{name}"))
         log.info("learning curve %s%%: MAE %s RMSE %s", pct, metrics["mae"], metrics["rmse"])
+        return (pct, sample_rows, metrics["mae"], metrics["rmse"],
+                [(n, float(v)) for n, v in ranked], f"{run_dir}/{name}")
+
+    # The fits do not depend on each other; small ones leave most of a cluster idle when run in turn.
+    try:
+        with ThreadPoolExecutor(len(fractions)) as pool:
+            summaries = list(pool.map(inheritable_thread_target(spark)(run), fractions))
+    finally:
+        frame.unpersist()
     out = spark.createDataFrame(
         summaries,
         "percentage int, sample_rows bigint, mae double, rmse double, "

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from ridecount.jobs import modelling, outputs
 from ridecount.plans import forecasting
 from ridecount.schema import BASELINE_FEATURES, KEY, LABEL

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from ridecount.jobs import evaluation, statistics
 from ridecount.schema import BASELINE_FEATURES
 from ridecount.sources.exports import require_rows
