@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable
 
 # Unicode white space; \x1c-\x1f are white space to Python only, not to tokenizers.
 SEGMENT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-MAX_REMEMBERED = 600_000
+MAX_REMEMBERED = 300_000
 # Segments longer than this are encoded each time they occur, which bounds the memory.
 MAX_LENGTH = 64
 
