@@ -37,6 +37,13 @@ class PrefixBpe:
         self._above_all = max(self.tokens) + 1
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._pairs: dict[tuple[int, int], bool] = {}
+        # Tokens that merging can make; looked up for every stretch of every word.
+        self._made = {token: rank for token, rank in ranks.items() if len(token) == 1 or self._split(rank)}
+        # Length of the longest token with given last four bytes: no longer stretch needs looking up.
+        self._reach: dict[bytes, int] = {}
+        for token in sorted(self._made, key=len):
+            if len(token) > 3:
+                self._reach[token[-4:]] = len(token)
 
     def _split(self, rank: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None for a token that merging never makes, or a byte."""
@@ -85,11 +92,12 @@ class PrefixBpe:
 
     def extend(self, data: bytes, last: list[int], stop: int | None = None) -> list[int]:
         """Complete ``last``, the last tokens of the first prefixes of ``data``, up to ``stop`` bytes."""
-        ranks, tokens, pairs, longest = self.ranks, self.tokens, self._pairs, self._longest
+        made, pairs, reach = self._made, self._pairs, self._reach
         for end in range(len(last) + 1, (len(data) if stop is None else stop) + 1):
-            for begin in range(max(0, end - longest), end):
-                rank = ranks.get(data[begin:end])
-                if rank is None or (end - begin > 1 and self._split(rank) is None):
+            size = reach.get(data[end - 4 : end], 3) if end > 3 else end
+            for begin in range(end - size if end > size else 0, end):
+                rank = made.get(data[begin:end])
+                if rank is None:
                     continue
                 if begin:
                     before = last[begin - 1]
