@@ -7,8 +7,8 @@ tokenize take the folder of the vocabulary files, by default the environment var
 from __future__ import annotations
 
 import os
-import re
 
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +31,12 @@ from ridecount.session import new_output_dir
 BYTE_BPE_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 END_ID = 2
 SEQUENCE_TOKENS = 1024
-# Personal data that is masked before training: e-mail addresses and IP addresses.
-MASKS = [(r"[\w.+-]+@[\w-]+\.[\w.-]*\w", "<email>"), (r"\b(?:\d{1,3}\.){3}\d{1,3}\b", "<address>")]
+# Personal data that is masked before training, with a character that it always has: e-mail and IP addresses.
+# An e-mail address starts where its run of characters does, or where the match before it ended.
+MASKS = [
+    ("@", r"(?:(?<![\w.+-])|\G)[\w.+-]++@[\w-]+\.[\w.-]*\w", "<email>"),
+    (".", r"\b(?:\d{1,3}\.){3}\d{1,3}\b", "<address>"),
+]
 
 
 def vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -83,8 +87,11 @@ def count_masked_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 def mask_edits(text: str) -> list[token_counts.Edit]:
     """Replacements of personal data in a text, in ascending order and apart."""
-    either = "|".join(f"({pattern})" for pattern, _ in MASKS)
-    return [(m.start(), m.end(), MASKS[m.lastindex - 1][1]) for m in re.finditer(either, text)]
+    masks = [(pattern, mask) for sign, pattern, mask in MASKS if sign in text]
+    if not masks:
+        return []
+    either = "|".join(f"({pattern})" for pattern, _ in masks)
+    return [(m.start(), m.end(), masks[m.lastindex - 1][1]) for m in regex.finditer(either, text)]
 
 
 def delete_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,3 +127,11 @@ def test_best_fit_is_close_to_the_least_number(rule):
     assert sequence.max() + 1 <= 1.03 * length.sum() / 1024 + 1
     with pytest.raises(ValueError):
         packing.best_fit(np.array([2000]), np.array([1024.0, 9, 9e9]), np.ones(3))
+
+
+def test_masks_cover_addresses_and_take_linear_time():
+    # The addresses are made up for this test.
+    text = "write to ann.b+c@mail.example.org+d@host.example or 10.0.0.1, not 1.2.3 or @home"
+    found = [(text[a:b], mask) for a, b, mask in jobs.mask_edits(text)]
+    assert found == [("ann.b+c@mail.example.org", "<email>"), ("+d@host.example", "<email>"), ("10.0.0.1", "<address>")]
+    assert jobs.mask_edits("") == [] and jobs.mask_edits("a" * 2_000_000 + " @") == []
