@@ -104,21 +104,17 @@ def _window_by_column():
     return Window.partitionBy("column_name")
 
 
-def one_hot_long(df: DataFrame, key: str, cols: Sequence[str], vocabulary: DataFrame | None = None,
-                 broadcast_limit: int = 200_000) -> DataFrame:
+def one_hot_long(df: DataFrame, key: str, cols: Sequence[str], vocabulary: DataFrame | None = None) -> DataFrame:
     """Long-form one-hot encoding: ``(key, feature, value=1)`` per row and set indicator.
 
     Without a vocabulary every non-NULL value is its own feature, so no join is
-    needed. With one (``column_name, value``), unseen values set nothing; the
-    vocabulary has one row per category value and is broadcast when its
-    counted size is under ``broadcast_limit``, else joined by shuffle.
+    needed. With one (``column_name, value``), unseen values set nothing.
     """
     cells = df.select(_q(key), F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), category_text(_q(c), _types(df)[c]).alias("value")) for c in cols
     ]))).where(F.col("value").isNotNull())
     if vocabulary is not None:
         vocab = vocabulary.select("column_name", "value").distinct()
-        vocab = small_side(vocab, broadcast_limit)
         cells = cells.join(vocab, ["column_name", "value"], "left_semi")
     return cells.select(
         _q(key),
@@ -156,9 +152,20 @@ def one_hot_wide(df: DataFrame, cols: Sequence[str], vocabulary: Sequence[tuple[
     return df.withColumns(texts).selectExpr(*keep, *extra, *indicators)
 
 
-def small_side(df: DataFrame, limit: int) -> DataFrame:
-    """Broadcast-hint a frame whose counted rows are under ``limit``; else return it unhinted."""
-    return F.broadcast(df) if df.count() <= limit else df
+def one_hot_names(df: DataFrame, cols: Sequence[str], vocabulary: DataFrame, out: str = "indicators") -> DataFrame:
+    """Replace the listed columns by one text column that names the set indicators ``{col}_{value}``.
+
+    The names are a JSON array in the order of ``cols``, so the table stays as wide however many values there
+    are. NULL and values that ``vocabulary`` (``column_name, value``) lacks set nothing.
+    """
+    types = _types(df)
+    names = []
+    for i, c in enumerate(cols):
+        known = vocabulary.where(F.col("column_name") == c).select(F.col("value").alias(f"_known_{i}")).distinct()
+        df = df.join(known, category_text(_q(c), types[c]) == F.col(f"_known_{i}"), "left")
+        names.append(F.concat(F.lit(f"{c}_"), F.col(f"_known_{i}")))
+    named = df.withColumn(out, F.to_json(F.array_compact(F.array(*names))))
+    return named.drop(*cols, *[f"_known_{i}" for i in range(len(cols))])
 
 
 def interaction_terms(cols: Sequence[str]) -> list[tuple[int, str, tuple[str, ...]]]:

@@ -108,15 +108,25 @@ def score_and_write(model, test: DataFrame, features: Sequence[str], output_dir:
 
 def forecast(frame: DataFrame, features: Sequence[str], output_dir: str, preset: str = "rf_unbounded",
              seed: int = 42, test_size: float = 0.2, drop_empty: bool = False, key: str = KEY,
-             label: str = LABEL, model_seed: int = 42, with_importances: bool = False) -> Forecast:
-    """Hash split, fill and scale on all training rows, fit a preset to the labelled ones, score and evaluate."""
+             label: str = LABEL, model_seed: int = 42, with_importances: bool = False,
+             fit_on: str = "train", impute_target: bool = False) -> Forecast:
+    """Hash split, fill and scale, fit a preset to the labelled training rows, score and evaluate.
+
+    Means and scales come from all training rows, or with ``fit_on="all"`` from the test rows too. With
+    ``impute_target`` missing labels become the mean label, and these rows are trained on and scored as well.
+    """
+    if fit_on not in ("train", "all"):
+        raise ValueError(f"fit_on must be 'train' or 'all', not {fit_on!r}")
     spark = frame.sparkSession
     split = split_train_test(frame, key, test_size, seed)
+    if impute_target:
+        known = split if fit_on == "all" else split.where(~F.col("is_test"))
+        split = fit_fill_scale(known, [label]).fill(split)
     train = split.where(~F.col("is_test"))
     features = list(features)
     if drop_empty:
         features = non_empty_columns(train, features)
-    stats = fit_fill_scale(train, features)
+    stats = fit_fill_scale(split if fit_on == "all" else train, features)
     prepared = stats.fill_and_scale(split)
     model = models.fit_model(prepared.where(~F.col("is_test")), features, label, preset, model_seed)
     model.write().save(f"{output_dir}/model")
@@ -133,15 +143,20 @@ def forecast(frame: DataFrame, features: Sequence[str], output_dir: str, preset:
     return Forecast(predictions, metrics, output_dir, seed, features, importances)
 
 
-def baseline_forecast(df: DataFrame, output_dir: str, preset: str = "rf_unbounded", seed: int = 42) -> Forecast:
-    """Six fixed features and a 100-tree forest without depth limit."""
-    return forecast(baseline_frame(df), BASELINE_FEATURES, output_dir, preset, seed)
+def baseline_forecast(df: DataFrame, output_dir: str, preset: str = "rf_unbounded", seed: int = 42,
+                      **options) -> Forecast:
+    """Six fixed features and a 100-tree forest without depth limit; ``options`` are those of ``forecast``."""
+    return forecast(baseline_frame(df), BASELINE_FEATURES, output_dir, preset, seed, **options)
 
 
-def engineered_forecast(df: DataFrame, output_dir: str, preset: str = "rf_depth10", seed: int = 42) -> Forecast:
-    """Every numeric column plus two products, columns empty on training rows dropped, with importances."""
+def engineered_forecast(df: DataFrame, output_dir: str, preset: str = "rf_depth10", seed: int = 42,
+                        **options) -> Forecast:
+    """Every numeric column plus two products, columns empty on training rows dropped, with importances.
+
+    ``options`` are those of ``forecast``.
+    """
     frame, candidates = engineered_frame(df)
-    return forecast(frame, candidates, output_dir, preset, seed, drop_empty=True, with_importances=True)
+    return forecast(frame, candidates, output_dir, preset, seed, drop_empty=True, with_importances=True, **options)
 
 
 def tuned_forecast(df: DataFrame, output_dir: str, seed: int | None = 42, preset: str = "rf_tuned") -> Forecast:

@@ -2,9 +2,8 @@
 
 The one-hot vocabulary has one entry per category value, so it stays bounded
 by the number of stops, lines and route variants however many rows there are.
-It is counted before use: named indicator columns (the wide CSV) are built
-only under ``WIDE_LIMIT`` values, and the semi-join that drops unseen values
-broadcasts it only under ``BROADCAST_LIMIT`` rows.
+Written tables name the set indicators in one text column, so they have the same
+columns whatever the vocabulary.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from ridecount.functions import arrival_hour, flag_to_int, nan_to_null
 from ridecount.operators.cleaning import drop_incomplete_rows, drop_invalid_times
-from ridecount.operators.features import category_values, one_hot_long, one_hot_wide
+from ridecount.operators.features import add_hour, add_powers, category_values, encode_flag, one_hot_long, one_hot_names
 from ridecount.operators.sampling import subsample_and_split
 from ridecount.schema import ID_COLUMNS, KEY, LABEL, ONE_HOT_COLUMNS
 from ridecount.sources.csv_files import write_csv
@@ -26,8 +25,6 @@ from ridecount.sources.exports import require_rows
 
 # Plain numeric features kept as they are, in output order.
 PLAIN_FEATURES = ["direction", "latitude", "longitude", "mekadem_nipuach_luz", "passengers_continue_menupach"]
-WIDE_LIMIT = 20_000
-BROADCAST_LIMIT = 1_000_000
 
 
 def nan_as_null(df: DataFrame) -> DataFrame:
@@ -72,31 +69,26 @@ def clean_training_rows(train: DataFrame) -> DataFrame:
     return drop_invalid_times(drop_incomplete_rows(nan_as_null(train)).dropDuplicates(), "arrival_time")
 
 
-def encode_wide(df: DataFrame, vocab_pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Identifiers dropped, indicators named ``{column}_{value}``, the hour and its powers, the flag as 1/0."""
-    flag_type = df.schema["arrival_is_estimated"].dataType.simpleString()
-    flag = ("CASE WHEN arrival_is_estimated THEN 1 ELSE 0 END" if flag_type == "boolean" else
-            "CASE WHEN upper(CAST(arrival_is_estimated AS STRING)) = 'TRUE' THEN 1 ELSE 0 END")
-    staged = df.drop(*[c for c in ID_COLUMNS if c in df.columns]).withColumns({
-        "_hour": arrival_hour(F.col("arrival_time")),
-        "arrival_is_estimated": F.expr(flag),
-    }).drop("arrival_time")
-    hours = ["_hour AS arrival_hour", "CAST(_hour AS BIGINT) * _hour AS `arrival_hour^2`",
-             "CAST(_hour AS BIGINT) * _hour * _hour AS `arrival_hour^3`"]
-    return one_hot_wide(staged, ONE_HOT_COLUMNS, vocab_pairs, extra=hours).drop("_hour")
+def encode_rows(df: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Identifiers dropped, the hour and its powers, the flag as 1/0, and the names of the set indicators."""
+    flagged = encode_flag(df.drop(*ID_COLUMNS), "arrival_is_estimated")
+    return one_hot_names(add_powers(add_hour(flagged)), ONE_HOT_COLUMNS, vocab)
 
 
 def prepare_training_features(df: DataFrame, output_dir: str | None = None, fraction: float = 0.05,
                               train_size: float = 0.75, seed: int = 30) -> PreparedTraining:
     """Guard, subsample, split, clean and encode; long-form training features, plus CSVs when asked.
 
-    Written CSVs (when ``output_dir`` is given): the wide training features
-    without identifiers or the label, and the test rows encoded with the
-    training vocabulary.
+    Written when ``output_dir`` is given: the clean training rows as Parquet, from
+    which all else is made; as CSV, the training features without identifiers
+    or the label, and the test rows encoded with the training vocabulary.
     """
     require_rows(df, "input")
     split = subsample_and_split(df, KEY, fraction, train_size, seed)
     train = clean_training_rows(split.where(~F.col("is_test")).drop("is_test"))
+    if output_dir:
+        train.write.parquet(f"{output_dir}/clean_train")
+        train = df.sparkSession.read.parquet(f"{output_dir}/clean_train")
     vocab = vocabulary(train)
     long_rows = _long_features(train, KEY, arrival_hour(F.col("arrival_time")),
                                flag_to_int(F.col("arrival_is_estimated"), train.schema["arrival_is_estimated"].dataType))
@@ -104,12 +96,9 @@ def prepare_training_features(df: DataFrame, output_dir: str | None = None, frac
     features = long_rows.unionByName(indicators)
     train_csv = test_csv = None
     if output_dir:
-        pairs = [(r.column_name, r.value) for r in vocab.orderBy("column_name", "value").limit(WIDE_LIMIT + 1).collect()]
-        if len(pairs) > WIDE_LIMIT:
-            raise ValueError(f"more than {WIDE_LIMIT} category values; use the long form")
-        train_csv = write_csv(encode_wide(train, pairs).drop(LABEL), f"{output_dir}/train_X.csv")
+        train_csv = write_csv(encode_rows(train, vocab).drop(LABEL), f"{output_dir}/train_X.csv")
         test = split.where(F.col("is_test")).drop("is_test", LABEL)
-        test_csv = write_csv(encode_wide(test, pairs), f"{output_dir}/test_X.csv")
+        test_csv = write_csv(encode_rows(test, vocab), f"{output_dir}/test_X.csv")
     return PreparedTraining(features, vocab, train_csv, test_csv)
 
 
@@ -118,5 +107,5 @@ def prepare_scoring_features(to_score: DataFrame, vocab: DataFrame, key: str = K
     flag = flag_to_int(F.col("arrival_is_estimated"), to_score.schema["arrival_is_estimated"].dataType)
     base = _long_features(to_score, key, arrival_hour(F.col("arrival_time")), flag)
     vocab = vocab.select("column_name", "value")
-    indicators = one_hot_long(to_score, key, ONE_HOT_COLUMNS, vocab, BROADCAST_LIMIT)
+    indicators = one_hot_long(to_score, key, ONE_HOT_COLUMNS, vocab)
     return base.unionByName(indicators.select(key, "feature", F.col("value").cast("double")))
