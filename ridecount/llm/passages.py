@@ -5,7 +5,7 @@ over the whole corpus. To count them without moving one row per word, windows
 travel together under an anchor: the smallest hash among the 25-word stretches
 inside the window, which neighbouring windows mostly share and equal windows
 always do. An anchor of one document only holds windows that occur in no other,
-and these go no further.
+and these go no further. The others are told apart by all 64 bits of their hash.
 """
 
 from __future__ import annotations
@@ -35,37 +35,39 @@ def smallest_of(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def anchored_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
-    """Windows of each text of ``docs`` (doc_id, text): doc_id, text_key, anchor, start, hashes.
+def anchored_windows(texts: list[str], width: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of ``texts``, where windows start, each window's anchor, and the windows that begin a new run.
 
-    A row holds the windows that start at ``start`` and the words after it and share an anchor; ``hashes``
-    has four bytes for each, which tell apart windows of one anchor.
+    A run is a stretch of neighbouring windows of one text that share an anchor.
     """
+    words = Words(texts)
+    starts = words.window_starts(width)
+    if not len(starts):
+        return words, starts, np.zeros(0, dtype=np.uint64), starts
     inner = width // 2
+    anchor = smallest_of(window_hashes(words.hashes, inner), width - inner + 1)[starts]
+    text = words.text_of_word()[starts]
+    return words, starts, anchor, np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def anchored_runs(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+    """A row per run of windows in ``docs`` (doc_id, text): doc_id, text_key, anchor, start (its first word)."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for texts in text_slices(t.as_py() for t in batch.column("text")):
-                words = Words(texts)
-                starts = words.window_starts(width)
-                if len(starts):
-                    anchor = smallest_of(window_hashes(words.hashes, inner), width - inner + 1)[starts]
-                    hashes = (window_hashes(words.hashes, width)[starts] >> np.uint64(32)).astype("<u4")
-                    text = words.text_of_word()[starts]
-                    new = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])))
-                    bounds = np.append(new, len(starts)).astype(np.int32) * 4
-                    packed = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(bounds), pa.py_buffer(hashes)])
-                    rows = pa.array(text[new] + at)
+                words, starts, anchor, new = anchored_windows(texts, width)
+                if len(new):
+                    text = words.text_of_word()[starts[new]]
+                    rows = pa.array(text + at)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("doc_id").take(rows), batch.column("text_key").take(rows),
-                         pa.array(anchor[new].view(np.int64)),
-                         pa.array((starts[new] - words.first[text[new]]).astype(np.int32)), packed],
-                        ["doc_id", "text_key", "anchor", "start", "hashes"])
+                         pa.array(anchor[new].view(np.int64)), pa.array((starts[new] - words.first[text]).astype(np.int32))],
+                        ["doc_id", "text_key", "anchor", "start"])
                 at += len(texts)
 
-    return docs.select(*keys(), "text").mapInArrow(
-        windows, "doc_id long, text_key long, anchor long, start int, hashes binary")
+    return docs.select(*keys(), "text").mapInArrow(runs, "doc_id long, text_key long, anchor long, start int")
 
 
 def keys() -> list:
@@ -77,11 +79,12 @@ def repeated_starts(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """Where windows start that also start in a document with a smaller doc_id: doc_id, text_key, starts."""
     spark = docs.sparkSession
     folder = new_output_dir(spark, "passages")
-    anchored_windows(docs, width).write.parquet(f"{folder}/windows")
-    windows = spark.read.parquet(f"{folder}/windows")
+    anchored_runs(docs, width).write.parquet(f"{folder}/runs")
+    runs = spark.read.parquet(f"{folder}/runs")
     several = F.min("doc_id") < F.max("doc_id")
-    shared = windows.groupBy("anchor").agg(several.alias("shared")).where("shared").select("anchor")
-    explode_windows(windows.join(shared, "anchor")).write.parquet(f"{folder}/candidates")
+    shared = runs.groupBy("anchor").agg(several.alias("shared")).where("shared").select("anchor")
+    wanted = runs.join(shared, "anchor").groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("runs"))
+    windows_of_runs(docs, wanted, width).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
     first = candidates.groupBy("anchor", "hash").agg(F.min("doc_id").alias("first"), several.alias("shared"))
     first = first.where("shared").drop("shared")
@@ -90,26 +93,35 @@ def repeated_starts(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     return spark.read.parquet(f"{folder}/later")
 
 
-def explode_windows(windows: DataFrame) -> DataFrame:
-    """A row for every window: doc_id, text_key, anchor, hash, start."""
+def windows_of_runs(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """A row for every window of the runs in ``wanted`` (doc_id, text_key, runs): doc_id, text_key, anchor, hash, start.
+
+    Hashes are made from the text again, so that only windows that may repeat take up their full 64 bits on disk.
+    """
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            packed = batch.column("hashes").to_pylist()
-            hashes = np.frombuffer(b"".join(packed), dtype="<u4")
-            counts = np.fromiter(map(len, packed), dtype=np.int64, count=len(packed)) // 4
-            row = np.repeat(np.arange(len(packed)), counts)
-            step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            same = pa.array(row)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).take(same) for c in ("doc_id", "text_key", "anchor")), pa.array(hashes.view(np.int32)),
-                 pa.array((batch.column("start").to_numpy()[row] + step).astype(np.int32))],
-                ["doc_id", "text_key", "anchor", "hash", "start"])
-
-    return windows.select("doc_id", "text_key", "anchor", "start", "hashes").mapInArrow(
-        explode, "doc_id long, text_key long, anchor long, hash int, start int")
+            lists = batch.column("runs")
+            at = 0
+            for texts in text_slices(t.as_py() for t in batch.column("text")):
+                words, starts, anchor, new = anchored_windows(texts, width)
+                part = lists.slice(at, len(texts))
+                run_starts = part.flatten().to_numpy() + np.repeat(words.first[:-1], part.value_lengths().to_numpy())
+                chosen = np.repeat(np.isin(starts[new], run_starts), np.diff(np.append(new, len(starts))))
+                first = starts[chosen]
+                text = words.text_of_word()[first]
+                rows = pa.array(text + at)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(rows), batch.column("text_key").take(rows),
+                     pa.array(anchor[chosen].view(np.int64)),
+                     pa.array(window_hashes(words.hashes, width)[first].view(np.int64)),
+                     pa.array((first - words.first[text]).astype(np.int32))],
+                    ["doc_id", "text_key", "anchor", "hash", "start"])
+                at += len(texts)
+
+    texts = docs.select(*keys(), "text").join(wanted, ["doc_id", "text_key"])
+    return texts.select("doc_id", "text_key", "text", "runs").mapInArrow(
+        windows, "doc_id long, text_key long, anchor long, hash long, start int")
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:

@@ -40,6 +40,13 @@ def test_passages_match_brute_force(spark):
     assert passages.remove_repeated_passages(frame(spark, TEXTS).limit(0)).count() == 0
 
 
+def test_windows_that_differ_in_a_word_stay(spark):
+    # The hashes of these pairs of windows agree in their upper 32 bits.
+    common = " ".join(f"common{i}" for i in range(49))
+    rows = [(i, f"{common} own{i}") for i in (101440, 239293, 215317, 293913, 74527, 212676)]
+    assert {r.n_removed for r in passages.remove_repeated_passages(frame(spark, rows)).collect()} == {0}
+
+
 def test_repeated_line_runs_go_but_the_first(spark):
     run = "one line\ntwo line\n\nthree line"
     rows = [(1, f"intro\n{run}\noutro"), (2, f"{run}\nown end"), (3, "one line\ntwo line\nnot three"), (4, None),
