@@ -1,18 +1,23 @@
 """Removal of runs of lines that occur earlier in the corpus.
 
 All texts together are one sequence of line numbers, and a suffix array over it
-brings runs with a common beginning side by side. It is built by prefix
-doubling: suffixes are ranked by their first line, then by pairs of ranks, so
-that each round doubles the lines compared. Suffixes that share their first
-lines form one interval of the array; in an interval as deep as the shortest run
-of interest, every suffix but the earliest starts a later copy. Overlapping
-copies merge into maximal runs, so that rounds beyond that depth are not needed,
-and suffixes that have become unique take no part in later rounds.
+brings runs with a common beginning side by side. It is built from pairs of
+ranks: suffixes are ranked by their first line, then by their rank and that of
+the next suffix, so that each round compares one line more. Suffixes that share
+their first lines form one interval of the array, in which every suffix but the
+earliest starts a later copy. Copies of ``MIN_LINES`` lines go whatever they say, shorter
+ones if they have ``MIN_WORDS`` words, so that a license line or a passage on one
+line goes and a short heading stays. Overlapping copies merge into maximal runs,
+so that rounds beyond ``MIN_LINES`` are not needed, and suffixes that have become
+unique take no part in later rounds.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,6 +27,10 @@ from ridecount.llm.segments import text_slices
 from ridecount.session import new_output_dir
 
 MIN_LINES = 3
+MIN_WORDS = 6
+# Scripts without spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese) count two characters as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+WORD = re.compile(f"[{UNSPACED}]{{1,2}}|[^\\x20\\x09-\\x0D{UNSPACED}]+")
 SPACE = " \t\n\v\f\r"
 HAS_WORD = r"[^\x20\x09-\x0D]"
 
@@ -51,22 +60,25 @@ def ranked(pairs: DataFrame, folder: str) -> DataFrame:
 
 
 def repeated_run_starts(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Suffixes whose first ``min_lines`` lines also start at an earlier place: doc_id, text_key, line."""
-    folder = new_output_dir(docs.sparkSession, "line-runs")
-    suffixes = ranked(line_sequence(docs), f"{folder}/depth-1")
-    depth = 1
-    while depth < min_lines:
-        step = min(depth, min_lines - depth)  # the last round may overlap to end at the exact depth
-        ahead = Window.partitionBy("doc_id", "text_key").orderBy("line").rangeBetween(step, step)
+    """Where runs of ``depth`` lines, 1 to ``min_lines``, start that occur earlier: doc_id, text_key, line, depth."""
+    spark = docs.sparkSession
+    folder = new_output_dir(spark, "line-runs")
+    place = F.struct("doc_id", "text_key", "line")
+    pairs, found = line_sequence(docs), []
+    for depth in range(1, min_lines + 1):
+        ranked(pairs, f"{folder}/depth-{depth}").write.parquet(f"{folder}/suffixes-{depth}")
+        suffixes = spark.read.parquet(f"{folder}/suffixes-{depth}")
+        found.append(suffixes.where(place > F.col("earliest")).select("doc_id", "text_key", "line", F.lit(depth).alias("depth")))
+        ahead = Window.partitionBy("doc_id", "text_key").orderBy("line").rangeBetween(1, 1)
         pairs = suffixes.select("doc_id", "text_key", "line", "rank", F.max("rank").over(ahead).alias("next"))
-        depth += step
-        suffixes = ranked(pairs.where("next IS NOT NULL"), f"{folder}/depth-{depth}")
-    return suffixes.where(F.struct("doc_id", "text_key", "line") > F.col("earliest")).select("doc_id", "text_key", "line")
+        pairs = pairs.where("next IS NOT NULL")
+    return reduce(DataFrame.union, found)
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Delete from each text of ``docs`` (doc_id, text) runs of ``min_lines`` lines or more that occur earlier.
+def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """Delete from each text of ``docs`` (doc_id, text) runs of lines that occur earlier.
 
+    A run goes if it has ``min_lines`` lines or ``min_words`` words.
     Earlier means in a document with a smaller doc_id (null: last), or further up in the same text. Lines
     without a word are skipped in comparing and stay. Runs do not cross documents; whole rows that repeat
     are not later than each other. Returns all columns of ``docs`` with n_lines (lines with a word),
@@ -74,7 +86,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFra
     """
     added = ["n_lines", "n_removed", "kept_text"]
     starts = repeated_run_starts(docs.select("doc_id", "text"), min_lines)
-    runs = starts.groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("starts"))
+    runs = starts.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("line", "depth")).alias("starts"))
     own = docs.drop(*added)
     rows = own.select(F.struct(*own.columns).alias("row"), "text", F.xxhash64("text").alias("key"),
                       F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("place"))
@@ -82,11 +94,11 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFra
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = iter(batch.column("starts").to_pylist())
+            lists = iter(run_lists(batch.column("starts")))
             missing = batch.column("text").is_null().to_pylist()
             at = 0
             for texts in text_slices(t.as_py() for t in batch.column("text")):
-                totals, removed, kept = zip(*(without_runs(text, next(lists), min_lines) for text in texts))
+                totals, removed, kept = zip(*(without_runs(text, next(lists), min_lines, min_words) for text in texts))
                 kept = [None if missing[at + i] else text for i, text in enumerate(kept)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row").slice(at, len(texts)), pa.array(totals, pa.int64()),
@@ -97,10 +109,19 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFra
     return found.select("row", "text", "starts").mapInArrow(cut, schema).select("row.*", *added)
 
 
-def without_runs(text: str, starts: list[int] | None, min_lines: int) -> tuple[int, int, str]:
+def run_lists(starts: pa.ListArray) -> Iterator[list[tuple[int, int]]]:
+    """The (line, depth) pairs of each row."""
+    values = starts.flatten()
+    pairs = zip(values.field("line").to_pylist(), values.field("depth").to_pylist())
+    return (list(islice(pairs, count or 0)) for count in starts.value_lengths().to_pylist())
+
+
+def without_runs(text: str, runs: list[tuple[int, int]], min_lines: int, min_words: int) -> tuple[int, int, str]:
     lines = text.split("\n")
     worded = [at for at, line in enumerate(lines) if line.strip(SPACE)]
-    gone = {worded[start + step] for start in starts or () for step in range(min_lines)}
+    size = {line: len(WORD.findall(lines[worded[line]])) for start, depth in runs for line in range(start, start + depth)}
+    gone = {worded[line] for start, depth in runs for line in range(start, start + depth)
+            if depth >= min_lines or sum(size[start + step] for step in range(depth)) >= min_words}
     if not gone:
         return len(worded), 0, text
     return len(worded), len(gone), "\n".join(line for at, line in enumerate(lines) if at not in gone)

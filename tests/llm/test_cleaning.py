@@ -56,6 +56,15 @@ def test_repeated_line_runs_go_but_the_first(spark):
     assert line_runs.remove_repeated_runs(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_short_runs_go_if_they_have_enough_words(spark):
+    notice, pair = "Licensed under the Example License, Version 2.0.", "a heading here\nand a line"
+    chinese = "本网站的所有内容未经许可不得转载"
+    rows = [(1, f"{notice}\nContents\n{pair}\n{chinese}"), (2, f"Contents\n{notice}\nown"), (3, f"x\n{pair}\ny"),
+            (4, f"{chinese}\nand a line\nz"), (5, f"own text\n{notice}")]
+    found = {r.doc_id: r.kept_text for r in line_runs.remove_repeated_runs(frame(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: "Contents\nown", 3: "x\ny", 4: "and a line\nz", 5: "own text"}
+
+
 def test_near_copies_group_and_clean_texts_stay(spark):
     draw = np.random.default_rng(5)
     words = [f"w{i}" for i in draw.integers(0, 5000, 4000)]
