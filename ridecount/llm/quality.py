@@ -4,7 +4,8 @@ Per language and source, the minimum covariance determinant estimate gives the
 centre and shape of the bulk of the documents' statistics: starting from robust
 scales, each step keeps the three quarters of the documents nearest to the
 current centre and estimates centre and covariance from them anew, which never
-raises the determinant. A document far outside this shape is rejected.
+raises the determinant. A document far outside this shape is rejected. Where a
+source has too few documents, those of wider groups judge it.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ FEATURES = ["length", "word_length", "symbols", "dup_lines", "repeats"]
 LEAST_SPREAD = [0.25, 0.05, 0.03, 0.08, 0.08]
 KEPT_SHARE = 0.75
 STEPS = 5
-# Groups with fewer documents are judged by their language's small groups together, or not at all.
+# Groups with fewer documents are judged by the next wider one. The widest, all documents, has no minimum.
 MIN_GROUP = 100
+# Groups from narrow to wide: a language's source, its small sources together, a language, all documents.
+SOURCE, SMALL_SOURCES, LANGUAGE, ALL = LEVELS = range(4)
 # Squared distance beyond which a document is rejected, in multiples of its 99.9 % point for normal data.
 CUTOFF = 4.0
 
@@ -100,25 +103,28 @@ def with_features(measured: DataFrame) -> DataFrame:
 
 
 def fit_shapes(featured: DataFrame, folder: str) -> DataFrame:
-    """Centre and precision of each language and source with enough documents: lang, source, centre, precision.
+    """Centre and precision of each group with enough documents: level, lang, source, centre, precision.
 
-    ``featured`` has lang, source, base_failed and x. Documents that fail the fixed limits take no part. Small
-    groups are estimated together per language, under a null source and ``pooled``. Null languages and
-    sources are groups like others. Each step's estimates are written under ``folder``, a new shared folder.
+    ``featured`` has lang, source, base_failed and x. Documents that fail the fixed limits take no part. Groups
+    of a wider ``level`` than a source have a null source, and that of all documents a null language. Null
+    languages and sources are groups like others. Each step's estimates are written under ``folder``, a new
+    shared folder.
     """
     spark = featured.sparkSession
     size = len(FEATURES)
     passed = featured.where(~F.col("base_failed")).select("lang", "source", "x")
     large = group_sizes(passed)
     own = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
-    rows = passed.join(large, own).select(
-        "lang", F.when(F.col("large"), F.col("source")).alias("source"), (~F.col("large")).alias("pooled"), "x")
+    narrow = F.when(F.col("large"), F.lit(SOURCE)).otherwise(F.lit(SMALL_SOURCES))
+    rows = passed.join(large, own).withColumn("level", F.explode(F.array(narrow, F.lit(LANGUAGE), F.lit(ALL)))).select(
+        "level", F.when(F.col("level") != ALL, F.col("lang")).alias("lang"),
+        F.when(F.col("level") == SOURCE, F.col("source")).alias("source"), "x")
     rows.write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    group = ["lang", "source", "pooled"]
+    group = ["level", "lang", "source"]
     medians = [F.percentile_approx(F.col("x")[i], F.array(*map(F.lit, (0.25, 0.5, 0.75))), 1000).alias(f"q{i}")
                for i in range(size)]
-    start = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), *medians).where(F.col("n") >= MIN_GROUP)
+    start = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), *medians).where((F.col("n") >= MIN_GROUP) | (F.col("level") == ALL))
     spread = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.35, F.lit(LEAST_SPREAD[i])) for i in range(size)]
     diagonal = [1 / (spread[i] * spread[i]) if i == j else F.lit(0.0) for i in range(size) for j in range(size)]
     shapes = start.select(*group, F.array(*(F.col(f"q{i}")[1] for i in range(size))).alias("centre"),
@@ -162,7 +168,7 @@ def concentrate(rows: DataFrame, shapes: DataFrame, group: list[str]) -> DataFra
     size = len(FEATURES)
     old = shapes.select(*(F.col(g).alias(f"of_{g}") for g in group), "centre", "precision")
     near = rows.join(old, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
-                     & (F.col("pooled") == F.col("of_pooled")))
+                     & (F.col("level") == F.col("of_level")))
     band = F.floor(F.log2(F.greatest(squared_distance(), F.lit(1e-3))) * 16).cast("int").alias("band")
     moments = [F.sum(F.col("x")[i]).alias(f"s{i}") for i in range(size)]
     moments += [F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"p{i}_{j}") for i in range(size) for j in range(i, size)]
@@ -227,18 +233,22 @@ def consistency(share: float, size: int) -> float:
 
 
 def judge(featured: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Add ``distance`` (squared, null if nothing judges the document) and ``kept``; every row stays."""
-    own = shapes.where(~F.col("pooled")).select(F.col("lang").alias("own_lang"), F.col("source").alias("own_source"),
-                                                F.struct("centre", "precision").alias("own"))
-    pool = shapes.where("pooled").select(F.col("lang").alias("pool_lang"), F.struct("centre", "precision").alias("pool"))
-    group = F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source"))
-    joined = featured.join(own, group, "left").join(pool, F.col("lang").eqNullSafe(F.col("pool_lang")), "left")
-    shape = F.coalesce("own", "pool")
+    """Add ``distance`` (squared, null only if all documents fail the fixed limits) and ``kept``; every row stays."""
+    joined = featured
+    for level in LEVELS:
+        names = [f"lang_{level}", f"source_{level}", f"shape_{level}"]
+        of_level = shapes.where(F.col("level") == level).select("lang", "source", F.struct("centre", "precision")).toDF(*names)
+        same = F.lit(True) if level == ALL else F.col("lang").eqNullSafe(F.col(names[0]))
+        if level == SOURCE:
+            same &= F.col("source").eqNullSafe(F.col(names[1]))
+        joined = joined.join(F.broadcast(of_level) if level == ALL else of_level, same, "left").drop(*names[:2])
+    shape = F.coalesce(*(f"shape_{level}" for level in LEVELS))
     judged = joined.withColumns({"centre": shape["centre"], "precision": shape["precision"]})
     limit = CUTOFF * chi_square_point(0.999, len(FEATURES))
     judged = judged.withColumn("distance", squared_distance())
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)
-    return judged.withColumn("kept", kept).drop("own_lang", "own_source", "own", "pool_lang", "pool", "centre", "precision", "x")
+    return judged.withColumn("kept", kept).drop(
+        *(f"shape_{level}" for level in LEVELS), "centre", "precision", "x")
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:

@@ -141,6 +141,22 @@ def test_quality_rejects_outliers_of_their_group_only(spark):
     assert quality.quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_quality_judges_small_groups_by_wider_ones(spark):
+    draw = np.random.default_rng(6)
+
+    def plain(n):
+        return " ".join(f"word{i}" for i in draw.integers(0, 10**6, n))
+
+    junk = " ".join(f"w{i}$$$%%%&&&" for i in range(200))
+    rows = [(i, plain(150 + i % 100), "en", "web") for i in range(200)]
+    rows += [(300 + i, plain(150 + i), "es", f"source{i % 2}") for i in range(40)]
+    rows += [(900, junk, "en", "rare"), (901, junk, "es", "source0"), (902, plain(200), "en", "rare"), (903, junk, None, None)]
+    schema = "doc_id long, text string, lang string, source string"
+    verdicts = quality.quality_verdicts(spark.createDataFrame(rows, schema)).collect()
+    assert len(verdicts) == len(rows) and all(r.distance is not None for r in verdicts)
+    assert {r.doc_id for r in verdicts if not r.kept} == {900, 901, 903}
+
+
 FRAME = ("<header>Site</header><nav><a>Menu</a></nav><div class='cookie-notice'>Cookies <div>ok</div></div>{}"
          "<section id=comments><p>Nice!</p></section><footer>&copy; Site</footer>")
 
