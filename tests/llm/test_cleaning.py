@@ -175,3 +175,19 @@ def test_page_text(spark):
     assert (found[2], found[3], found[4]) == ("", "", "loose <text")
     assert html_text.own_lines(["Welcome", long_text, "Rights"], [["Welcome", "other", "Rights"]]) == [long_text]
     assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("part, text", [
+    ("<p class=share>Share<p>Text", ["Text"]),
+    ("<p class=share>Share <a>it</a><div>Text</div>", ["Text"]),
+    ("<ul><li class=ad>Ad<ul><li>more</ul><li>Text</ul>", ["Text"]),
+    ("<ul><li class=ad>Ad</ul>Text", ["Text"]),
+    ("<p class=share>Share<hr>Text", ["Text"]),
+    ("<table><tr><td class=ad>Ad<td>Text<tr class=ad><td>Ad<tr><td>End</table>", ["Text", "End"]),
+    ("<dl><dt class=ad>Ad<dd>Text</dl>", ["Text"]),
+    ("<div class=ad>Ad<div>more</div></p>still</div>Text", ["Text"]),
+    ("<span class=ad>Ad<span>more</span>still</span>Text", ["Text"]),
+])
+def test_skipped_elements_end_without_end_tags(part, text):
+    assert html_text.text_blocks(f"<article>{part}</article><p>After")[0] == text
+    assert html_text.text_blocks(f"<article>{part}</article><p>After")[1] == [*text, "After"]
