@@ -191,3 +191,12 @@ def test_page_text(spark):
 def test_skipped_elements_end_without_end_tags(part, text):
     assert html_text.text_blocks(f"<article>{part}</article><p>After")[0] == text
     assert html_text.text_blocks(f"<article>{part}</article><p>After")[1] == [*text, "After"]
+
+
+def test_pages_are_compared_with_the_nearest_other_urls(spark):
+    page = "<p>Welcome to the site</p><div>{}</div><p>All rights reserved</p>"
+    own = {i: f"An own text of page {i} that is long enough to be most of it. " * 3 for i in range(40)}
+    rows = [(i, f"http://a.b/index.php?id={i // 2}", page.format(own[i])) for i in range(40)]  # two pages of each URL
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(7)
+    found = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert found == {i: text.strip() for i, text in own.items()}
