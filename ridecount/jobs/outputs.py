@@ -76,7 +76,7 @@ def prepare_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form features of every visit to score, with the vocabulary of complete labelled visits."""
     complete = preparation.nan_as_null(stop_visits(spark, data_dir)).na.drop("any")
     vocab = preparation.vocabulary(complete)
-    return preparation.prepare_scoring_features(scoring_table(spark, data_dir), vocab)
+    return preparation.prepare_scoring_features(preparation.nan_as_null(scoring_table(spark, data_dir)), vocab)
 
 
 def attach_key(spark: SparkSession, data_dir: str) -> DataFrame:

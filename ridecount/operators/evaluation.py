@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridecount.functions import to_count
+from ridecount.operators.forest import ForestModel
+
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -30,6 +33,17 @@ def regression_metrics(df: DataFrame, label: str, prediction: str, by: Sequence[
     return grouped.withColumn("rmse", F.sqrt("mse"))
 
 
+def binned_errors(model: ForestModel, rows: DataFrame, fill: Sequence[float | None] | None = None,
+                  by: Sequence[str] = ()) -> DataFrame:
+    """``mae`` and ``rmse`` of a forest's counts over labelled ``binned_rows``, per group of ``by``, and ``rows`` of them."""
+    labelled = rows.where(F.col("y").isNotNull())
+    scored = model.score_binned(labelled, fill or [None] * len(model.features))
+    error, n = F.abs(to_count("prediction") - F.col("y")), F.col("n")
+    return scored.groupBy(*by).agg(
+        F.sum("n").alias("rows"), F.try_divide(F.sum(n * error), F.sum(n)).alias("mae"),
+        F.sqrt(F.try_divide(F.sum(n * error * error), F.sum(n))).alias("rmse"))
+
+
 def rank_features(df: DataFrame, feature: str = "feature", importance: str = "importance") -> DataFrame:
     """Add ``rank``: 1 for the largest importance, ties by feature name in code point order.
 

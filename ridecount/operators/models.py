@@ -1,8 +1,8 @@
-"""Regression models on MLlib, and the exact one-split tree.
+"""Regression models by preset, least squares, and the exact one-split tree.
 
-Features arrive as named double columns; they are assembled into a vector only
-right before the estimator. Training rows are dealt out by a hash of their values
-and persisted once, since MLlib makes one pass over them per tree level.
+Features arrive as named double columns. For MLlib's models they are assembled into a
+vector right before the estimator, and training rows are dealt out by a hash of their
+values and persisted once, since it makes one pass over them per tree level.
 """
 
 from __future__ import annotations
@@ -12,28 +12,25 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecount.functions import nan_to_null, to_count
+from ridecount.operators.forest import ForestModel, Rules, fit_forest
 
 FEATURES_VECTOR = "_features"
-FOREST_BINS = 256
 MIN_PARTS = 16
 ROWS_PER_PART = 50_000
 LABEL_COLUMN = "_label"
 
-# Model presets. Spark caps tree depth at 30, which stands in for "no depth limit".
-# Forests split on many more quantile bins than MLlib's default 32, to come close to splitting on
-# exact thresholds. Deeper forests pay for bins in extra passes, so they keep fewer. Boosted trees need
-# a least number of rows per leaf, or their many rounds fit the few very large counts.
-# Spark fits each boosting stage to twice the residual under squared loss, so a
-# step size of half the nominal learning rate gives the nominal rate.
+# Model presets. Boosted trees need a least number of rows per leaf, or their many rounds fit the few very
+# large counts. Spark fits each boosting stage to twice the residual under squared loss, so a step size of half
+# the nominal learning rate gives the nominal rate.
 PRESETS: dict[str, dict] = {
-    "rf_unbounded": {"kind": "forest", "numTrees": 100, "maxDepth": 30},
-    "rf_depth10": {"kind": "forest", "numTrees": 100, "maxDepth": 10, "maxBins": 1024},
-    "rf_tuned": {"kind": "forest", "numTrees": 117, "maxDepth": 18, "minInstancesPerNode": 2, "bootstrap": True},
+    "rf_unbounded": {"kind": "forest", "trees": 100},
+    "rf_depth10": {"kind": "forest", "trees": 100, "max_depth": 10},
+    "rf_tuned": {"kind": "forest", "trees": 117, "max_depth": 18, "min_leaf": 2, "min_split": 6},
     "gbt": {"kind": "boosting", "maxIter": 100, "maxDepth": 5, "stepSize": 0.05, "minInstancesPerNode": 20},
     # Histogram boosting with an L2 leaf penalty, fitted by ``ridecount.operators.boosting``.
     "hist_boost": {"kind": "histogram", "rounds": 100, "max_depth": 5, "rate": 0.3, "bins": 256, "l2": 1.0,
@@ -71,65 +68,31 @@ def training_rows(df: DataFrame, features: Sequence[str], label: str) -> DataFra
     return out.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def estimator(preset: str | dict, seed: int = 42, **overrides):
-    """An MLlib regressor for a preset name or parameter dict; every split may use all features."""
+def forest_settings(preset: str | dict) -> dict:
+    """A forest preset as arguments of ``grow_forest``."""
     params = dict(PRESETS[preset] if isinstance(preset, str) else preset)
-    params.update(overrides)
-    kind = params.pop("kind", "forest")
-    common = {"featuresCol": FEATURES_VECTOR, "labelCol": LABEL_COLUMN, "seed": seed}
-    if kind == "forest":
-        params.setdefault("featureSubsetStrategy", "all")
-        params.setdefault("maxBins", FOREST_BINS)
-        params.setdefault("maxMemoryInMB", tree_memory_mb())
-        params.setdefault("cacheNodeIds", params.get("maxDepth", 5) > 10)
-        return RandomForestRegressor(**common, **params)
-    if kind == "boosting":
-        params.setdefault("lossType", "squared")
-        params.setdefault("featureSubsetStrategy", "all")
-        return GBTRegressor(**common, **params)
-    raise ValueError(f"unknown model kind {kind}")
-
-
-def _memory_mb(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    return int(float(text[:-1]) * units[text[-1]]) if text[-1] in units else int(text) // (1024 * 1024)
-
-
-def tree_memory_mb() -> int:
-    """Per-task memory for tree split statistics, 32 MB to 2 GB.
-
-    Every training task holds statistics for one group of nodes of that
-    size, so the budget is half an executor's heap divided by the tasks it
-    runs at once (in local mode the driver's heap is shared by all tasks).
-    Larger groups mean fewer passes over the rows for deep trees.
-    """
-    session = _session()
-    sc = session.sparkContext
-    try:
-        if sc.master.startswith("local"):
-            heap = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
-            tasks = sc.defaultParallelism
-        else:
-            heap = _memory_mb(sc.getConf().get("spark.executor.memory", "1g"))
-            tasks = int(sc.getConf().get("spark.executor.cores", "1"))
-    except Exception:
-        return 256
-    return int(max(32, min(2048, heap // (2 * max(1, tasks)))))
+    if params.pop("kind", "forest") != "forest":
+        raise ValueError(f"{preset} is not a forest")
+    trees, bootstrap = params.pop("trees"), params.pop("bootstrap", True)
+    return {"trees": trees, "bootstrap": bootstrap, "rules": Rules(**params)}
 
 
 def fit_model(train: DataFrame, features: Sequence[str], label: str, preset: str | dict = "rf_depth10",
               seed: int = 42, **overrides):
-    """Fit a preset on the labelled rows of ``train``; the persisted input is released after the fit."""
-    params = dict(PRESETS[preset] if isinstance(preset, str) else preset)
-    if params.get("kind") == "histogram":
+    """Fit a preset (a name or its settings) on the labelled rows of ``train``."""
+    params = {**(PRESETS[preset] if isinstance(preset, str) else preset), **overrides}
+    kind = params.pop("kind", "forest")
+    if kind == "forest":
+        return fit_forest(train, features, label, seed=seed, **params)
+    if kind == "histogram":
         from ridecount.operators.boosting import fit_histogram_boosting as fit_boosting
-        params.pop("kind")
-        params.update(overrides)
         return fit_boosting(train, features, label, **params)
+    if kind != "boosting":
+        raise ValueError(f"unknown model kind {kind}")
     rows = training_rows(train, features, label)
     try:
-        return estimator(preset, seed, **overrides).fit(rows)
+        return GBTRegressor(featuresCol=FEATURES_VECTOR, labelCol=LABEL_COLUMN, seed=seed, lossType="squared",
+                            featureSubsetStrategy="all", **params).fit(rows)
     finally:
         rows.unpersist()
 
@@ -150,14 +113,17 @@ def fit_histogram_boosting(train: DataFrame, features: Sequence[str], label: str
     return fit_model(train, features, label, "hist_boost", seed, **overrides)
 
 
-def _is_histogram_model(model) -> bool:
-    from ridecount.operators.boosting import HistogramBoostingModel
-    return isinstance(model, HistogramBoostingModel)
+def save_model(model, path: str) -> None:
+    """Write a fitted model under the new folder ``path``."""
+    if isinstance(model, ForestModel):
+        model.save(_session(), path)
+    else:
+        model.write().save(path)
 
 
 def predict(model, df: DataFrame, features: Sequence[str], keep: Sequence[str], out: str = "prediction") -> DataFrame:
     """Score rows: ``keep`` columns plus the raw model output."""
-    if _is_histogram_model(model):
+    if not isinstance(model, GBTRegressionModel):
         return model.transform(df, keep, out)
     scored = model.transform(assemble(df, features, keep=keep))
     return scored.select(*[q(c) for c in keep], F.col(model.getPredictionCol()).alias(out))
@@ -173,8 +139,8 @@ def predict_counts(model, df: DataFrame, features: Sequence[str], keep: Sequence
 def feature_importances(model, features: Sequence[str]) -> DataFrame:
     """``(feature, importance)`` from a tree ensemble's impurity importances (sum 1)."""
     spark = _session()
-    values = (model.feature_importances() if _is_histogram_model(model)
-              else model.featureImportances.toArray().tolist())
+    values = (model.featureImportances.toArray().tolist() if isinstance(model, GBTRegressionModel)
+              else model.feature_importances())
     return spark.createDataFrame([(f, float(v)) for f, v in zip(features, values)], "feature string, importance double")
 
 

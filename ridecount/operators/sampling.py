@@ -8,6 +8,7 @@ rerun on a cluster of another size gives the same split.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,16 @@ def sample_fraction(df: DataFrame, key: str, fraction: float, seed: int = 42) ->
     return df.where(keyed_hash(f"sample{seed}:", _q(key)) < F.lit(fraction_threshold(fraction)))
 
 
+def nested_samples(df: DataFrame, key: str, fractions: Sequence[float], seed: int = 42, out: str = "sample") -> DataFrame:
+    """The rows of the largest of the nested samples, with the position of the smallest one that holds each row.
+
+    Sample ``i`` of the ascending ``fractions`` is then the rows with ``out <= i``.
+    """
+    place = keyed_hash(f"sample{seed}:", _q(key))
+    level = F.coalesce(*[F.when(place < F.lit(fraction_threshold(f)), F.lit(i)) for i, f in enumerate(fractions)])
+    return _reject_null_keys(df, key).withColumn(out, level).where(_q(out).isNotNull())
+
+
 def subsample_and_split(df: DataFrame, key: str, fraction: float = 0.05, train_size: float = 0.75,
                         seed: int = 30, out: str = "is_test") -> DataFrame:
     """Sample ``fraction`` of rows with one salt, then split the sample with another."""

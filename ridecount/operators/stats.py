@@ -8,9 +8,11 @@ applied as literals, so scoring rows needs no join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -133,44 +135,47 @@ def pearson(x: Column, y: Column, same: bool = False) -> Column:
     return F.when(defined, value)
 
 
-def numeric_view(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """The listed columns as doubles: flags 1/0, NaN NULL, text parsed only when a plain number."""
+def numeric_view(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The listed columns as doubles: flags 1/0, NaN NULL, text parsed only when a plain number; ``keep`` as they are."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(*[to_double(_q(c), types[c]).alias(c) for c in cols])
+    return df.select(*[_q(c) for c in keep], *[to_double(_q(c), types[c]).alias(c) for c in cols])
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Long form ``(col_a, col_b, corr)`` for every ordered pair, diagonal included.
 
-    Each row emits one ``(pair, x, y)`` record per unordered pair where both
-    values are present; one grouped aggregate then computes each pair's
-    co-moments. The records are folded by map-side partial aggregation in the
-    same stage, so the shuffle carries pairs x partitions rows, and the
-    generated code stays small however many columns there are.
+    Each task sums products of its rows' distances from the column means as matrix products over Arrow batches,
+    and hands on one row per pair. Pairs take the rows where both values are present.
     """
-    num = numeric_view(df, cols)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    cells = F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), _q(cols[i]).alias("x"), _q(cols[j]).alias("y"))
-        for i, j in pairs
-    ])
-    long = num.select(F.inline(cells)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    per_pair = long.groupBy("i", "j").agg(
-        F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
-    )
-    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    numbers = numeric_view(df, cols)
+    means = numbers.agg(*[F.avg(_q(c)) for c in cols]).first()
+    centre = np.array([m or 0.0 for m in means])
+    size = len(cols)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((4, size, size))
+        for batch in batches:
+            away = np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns], axis=1) - centre
+            present = ~np.isnan(away)
+            away[~present] = 0
+            known = present.astype(float)
+            sums += np.stack([known.T @ known, away.T @ known, (away * away).T @ known, away.T @ away])
+        i, j = (v.ravel() for v in np.indices((size, size)))
+        columns = [i.astype(np.int32), j.astype(np.int32), *sums[:, i, j], sums[1, j, i], sums[2, j, i]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    names = ["i", "j", "n", "x", "xx", "xy", "y", "yy"]
+    parts = numbers.mapInArrow(add_up, "i int, j int, " + ", ".join(f"{c} double" for c in names[2:]))
+    total = parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in names[2:]])
+    spread = lambda square, a, b: F.col(square) - F.col(a) * F.col(b) / F.nullif("n", F.lit(0.0))
+    sxx, syy, sxy = spread("xx", "x", "x"), spread("yy", "y", "y"), spread("xy", "x", "y")
+    # Sums of equal values differ from their mean by rounding only.
+    varies = (sxx > 1e-12 * F.col("xx")) & (syy > 1e-12 * F.col("yy"))
     value = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
-    corr = per_pair.select("i", "j", F.when(defined, value).alias("corr"))
-    names = F.array(*[F.lit(c) for c in cols])
-    both = corr.select("i", "j", "corr").unionByName(
-        corr.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "corr"))
-    # Pairs with no complete row produce no group; they are added back with a NULL correlation.
-    grid = [(i, j) for i in range(len(cols)) for j in range(len(cols))]
-    all_pairs = num.sparkSession.createDataFrame(grid, "i int, j int")
-    return all_pairs.join(F.broadcast(both), ["i", "j"], "left").select(
-        F.element_at(names, F.col("i") + 1).alias("col_a"), F.element_at(names, F.col("j") + 1).alias("col_b"), "corr")
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
+    named = F.array(*[F.lit(c) for c in cols])
+    return total.select(F.element_at(named, F.col("i") + 1).alias("col_a"), F.element_at(named, F.col("j") + 1).alias("col_b"),
+                        F.when((F.col("n") >= 2) & varies, value).alias("corr"))
 
 
 def correlations_with(df: DataFrame, target: str, candidates: Sequence[str]) -> DataFrame:

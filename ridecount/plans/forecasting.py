@@ -12,18 +12,16 @@ import json
 import logging
 import random
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridecount.functions import flag_to_int, nan_to_null, to_count
-from ridecount.operators import evaluation, models
+from ridecount.operators import evaluation, forest, models, moments
 from ridecount.operators.cleaning import coerce_numeric, non_empty_columns
 from ridecount.operators.features import add_products, interaction_terms
-from ridecount.operators.sampling import sample_fraction, split_train_test
+from ridecount.operators.sampling import nested_samples, split_train_test
 from ridecount.operators.stats import FillScale, correlations_with, fit_fill_scale
 from ridecount.schema import BASELINE_FEATURES, KEY, LABEL, PRODUCT_FEATURES
 from ridecount.sources.csv_files import read_csv, run_output_name, write_csv, write_predictions
@@ -113,23 +111,24 @@ def forecast(frame: DataFrame, features: Sequence[str], output_dir: str, preset:
     """Hash split, fill and scale, fit a preset to the labelled training rows, score and evaluate.
 
     Means and scales come from all training rows, or with ``fit_on="all"`` from the test rows too. With
-    ``impute_target`` missing labels become the mean label, and these rows are trained on and scored as well.
+    ``impute_target`` training rows without a label are fitted too, with the mean label. Errors are always over
+    test rows with a label of their own.
     """
     if fit_on not in ("train", "all"):
         raise ValueError(f"fit_on must be 'train' or 'all', not {fit_on!r}")
     spark = frame.sparkSession
     split = split_train_test(frame, key, test_size, seed)
-    if impute_target:
-        known = split if fit_on == "all" else split.where(~F.col("is_test"))
-        split = fit_fill_scale(known, [label]).fill(split)
     train = split.where(~F.col("is_test"))
     features = list(features)
     if drop_empty:
         features = non_empty_columns(train, features)
     stats = fit_fill_scale(split if fit_on == "all" else train, features)
     prepared = stats.fill_and_scale(split)
-    model = models.fit_model(prepared.where(~F.col("is_test")), features, label, preset, model_seed)
-    model.write().save(f"{output_dir}/model")
+    fitted = prepared.where(~F.col("is_test"))
+    if impute_target:
+        fitted = fit_fill_scale(split if fit_on == "all" else train, [label]).fill(fitted)
+    model = models.fit_model(fitted, features, label, preset, model_seed)
+    models.save_model(model, f"{output_dir}/model")
     save_fill_scale(stats, f"{output_dir}/fill_scale", spark)
     predictions, metrics = score_and_write(model, prepared.where(F.col("is_test")), features, output_dir, key, label)
     metrics.update({"seed": seed, "preset": preset, "features": features})
@@ -194,7 +193,9 @@ def compare_models(df: DataFrame, output_dir: str, threshold: float = 0.1, seed:
     if not features:
         raise ValueError(f"no feature has |corr| > {threshold} with {LABEL} on training rows")
     stats = fit_fill_scale(train, features)
-    prepared = stats.fill_and_scale(split)
+    # All fits and the scoring read the prepared rows from one table.
+    stats.fill_and_scale(split.select(KEY, LABEL, "is_test", *features)).write.parquet(f"{output_dir}/prepared")
+    prepared = spark.read.parquet(f"{output_dir}/prepared")
     fitted = [(name, pos, models.fit_model(prepared.where(~F.col("is_test")), features, LABEL, preset, 42))
               for name, pos, preset in contest]
     scored = prepared.where(F.col("is_test")).select(KEY, LABEL, *features)
@@ -226,44 +227,45 @@ def compare_models(df: DataFrame, output_dir: str, threshold: float = 0.1, seed:
 
 
 LEARNING_FRACTIONS = (0.05, 0.2, 0.5, 0.75)
-LEARNING_BINS = 64
 
 
 def learning_curve(df: DataFrame, output_dir: str, fractions: Sequence[float] = LEARNING_FRACTIONS,
                    preset: str = "rf_tuned", seed: int = 42) -> DataFrame:
     """Refit fill, scale and forest on nested samples; one summary row per fraction.
 
-    Each sample's test counts go to ``predicted_passengers_up_random_forest_P.csv``
-    in the output folder, and the summary nests each run's ranked importances.
+    The samples nest, so each row is cut into bins and counted once, with the smallest sample that holds it, and
+    every fit reads its rows and its means from these two tables. Each sample's test counts go to
+    ``predicted_passengers_up_random_forest_P.csv`` in the output folder, and the summary nests each run's ranked
+    importances.
     """
     spark = df.sparkSession
     frame, candidates = engineered_frame(df)
-    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def run(fraction: float) -> tuple:
-        pct = int(round(fraction * 100))
-        sample = sample_fraction(frame, KEY, fraction, seed)
-        sample_rows = sample.count()
-        split = split_train_test(sample, KEY, 0.2, seed)
-        features = non_empty_columns(sample, candidates)
-        stats = fit_fill_scale(split.where(~F.col("is_test")), features)
-        prepared = stats.fill_and_scale(split)
-        model = models.fit_model(prepared.where(~F.col("is_test")), features, LABEL, preset, 42, maxBins=LEARNING_BINS)
-        name = run_output_name(pct)
-        run_dir = f"{output_dir}/run_{pct}"
-        _, metrics = score_and_write(model, prepared.where(F.col("is_test")), features, run_dir, csv_name=name)
-        imps = model.featureImportances.toArray().tolist()
-        ranked = sorted(zip(features, imps), key=lambda t: (-t[1], t[0].encode("utf-8")))
-        log.info("learning curve %s%%: MAE %s RMSE %s", pct, metrics["mae"], metrics["rmse"])
-        return (pct, sample_rows, metrics["mae"], metrics["rmse"],
-                [(n, float(v)) for n, v in ranked], f"{run_dir}/{name}")
-
-    # The fits do not depend on each other; small ones leave most of a cluster idle when run in turn.
-    try:
-        with ThreadPoolExecutor(len(fractions)) as pool:
-            summaries = list(pool.map(inheritable_thread_target(spark)(run), fractions))
-    finally:
-        frame.unpersist()
+    split = split_train_test(nested_samples(frame, KEY, fractions, seed), KEY, 0.2, seed)
+    moments.moments(split, candidates, by=["sample", "is_test"]).write.parquet(f"{output_dir}/moments")
+    counted = spark.read.parquet(f"{output_dir}/moments")
+    train = split.where(~F.col("is_test") & F.col(LABEL).isNotNull())
+    edges = forest.bin_edges(train, candidates)
+    forest.binned_rows(train, candidates, LABEL, edges, keep=["sample"]).write.parquet(f"{output_dir}/binned")
+    binned = spark.read.parquet(f"{output_dir}/binned")
+    settings = models.forest_settings(preset)
+
+    summaries = []
+    for position, fraction in enumerate(fractions):
+        percent = int(round(fraction * 100))
+        held = F.col("sample") <= position
+        present = {r.feature: r for r in moments.merged(counted.where(held)).collect()}
+        stats = moments.fill_scale(counted.where(held & ~F.col("is_test")))
+        model = forest.grow_forest(binned.where(held), candidates, edges, seed=42, fill=stats.means, **settings)
+        model = model.scaled(stats.means, stats.scales)
+        name, run_dir = run_output_name(percent), f"{output_dir}/run_{percent}"
+        models.save_model(model, f"{run_dir}/model")
+        save_fill_scale(stats, f"{run_dir}/fill_scale", spark)
+        test = stats.fill_and_scale(split.where(held & F.col("is_test")))
+        _, metrics = score_and_write(model, test, candidates, run_dir, csv_name=name)
+        ranked = sorted(((f, v) for f, v in zip(candidates, model.feature_importances()) if present[f].n),
+                        key=lambda t: (-t[1], t[0].encode("utf-8")))
+        log.info("learning curve %s%%: MAE %s RMSE %s", percent, metrics["mae"], metrics["rmse"])
+        summaries.append((percent, present[candidates[0]].total, metrics["mae"], metrics["rmse"], ranked, f"{run_dir}/{name}"))
     out = spark.createDataFrame(
         summaries,
         "percentage int, sample_rows bigint, mae double, rmse double, "
@@ -273,6 +275,39 @@ def learning_curve(df: DataFrame, output_dir: str, fractions: Sequence[float] =
                                                   F.col("percentage").cast("string"), F.lit(".csv")))
 
 
+def compare_preparations(df: DataFrame, output_dir: str, preset: str = "rf_depth10", seed: int = 42) -> DataFrame:
+    """The engineered forecast's error by how its rows are prepared; one row per pair of choices.
+
+    ``fit_on`` tells which rows give means, scales and the mean label: those of "training" or "all". With
+    ``missing_labels`` "impute" training rows without a label are fitted with the mean label; with "drop" they are
+    not. Test rows are never fitted, and errors are over rows with a label of their own. All fits share one
+    split and one table of binned rows, in which missing values stay marked, so that each fills them its own way.
+    """
+    spark = df.sparkSession
+    frame, candidates = engineered_frame(df)
+    split = split_train_test(frame, KEY, 0.2, seed)
+    moments.moments(split, [*candidates, LABEL], by=["is_test"]).write.parquet(f"{output_dir}/moments")
+    counted = spark.read.parquet(f"{output_dir}/moments")
+    edges = forest.bin_edges(split.where(~F.col("is_test")), candidates)
+    forest.binned_rows(split, candidates, LABEL, edges, keep=["is_test"]).write.parquet(f"{output_dir}/binned")
+    binned = spark.read.parquet(f"{output_dir}/binned")
+    settings = models.forest_settings(preset)
+
+    found = []
+    for fit_on in ("training", "all"):
+        means = moments.fill_scale(counted.where(~F.col("is_test")) if fit_on == "training" else counted).means
+        for missing_labels in ("drop", "impute"):
+            fitted = binned.where(~F.col("is_test"))
+            fitted = fitted.fillna({"y": means[-1]}) if missing_labels == "impute" else fitted.where("y IS NOT NULL")
+            model = forest.grow_forest(fitted, candidates, edges, seed=42, fill=means[:-1], **settings)
+            errors = {r.is_test: r for r in evaluation.binned_errors(model, binned, means[:-1], by=["is_test"]).collect()}
+            test, own = errors.get(True), errors[False]
+            found.append((fit_on, missing_labels, fitted.agg(F.sum("n")).first()[0], means[-1] if missing_labels == "impute" else None,
+                          test and test.mae, test and test.rmse, own.rmse))
+    return spark.createDataFrame(found, "fit_on string, missing_labels string, training_rows bigint, label_fill double, "
+                                        "mae double, rmse double, fit_rmse double")
+
+
 def interaction_frame(df: DataFrame) -> tuple[DataFrame, list[tuple[int, str, tuple[str, ...]]]]:
     """Labelled rows with the six features filled, standardized, and their 15 pair products (not rescaled)."""
     frame = _labelled(baseline_frame(df), LABEL)
@@ -315,25 +350,37 @@ class ScoringModel:
     features: list[str]
 
     def score(self, df: DataFrame, key: str = KEY) -> DataFrame:
-        prepared = self.stats.fill_and_scale(baseline_frame(df.withColumn(LABEL, F.lit(None).cast("bigint"))))
-        return models.predict_counts(self.model, prepared, self.features, keep=[key])
+        """``key`` and the count for every visit of ``df``, which needs no label."""
+        return self.score_frame(baseline_frame(df.withColumn(LABEL, F.lit(None).cast("bigint"))), [key])
+
+    def score_frame(self, frame: DataFrame, keep: Sequence[str], out: str = LABEL) -> DataFrame:
+        """``keep`` columns and the count for every row of a ``baseline_frame``."""
+        return models.predict_counts(self.model, self.stats.fill_and_scale(frame), self.features, keep, out)
+
+    def save(self, spark, output_dir: str) -> None:
+        models.save_model(self.model, f"{output_dir}/model")
+        save_fill_scale(self.stats, f"{output_dir}/fill_scale", spark)
+
+
+def fit_on_frame(frame: DataFrame, preset: str | dict = "rf_unbounded") -> ScoringModel:
+    """Fit fill, scale and forest on the labelled rows of a ``baseline_frame``."""
+    labelled = _labelled(frame, LABEL)
+    stats = fit_fill_scale(labelled, BASELINE_FEATURES)
+    model = models.fit_model(stats.fill_and_scale(labelled), BASELINE_FEATURES, LABEL, preset, 42)
+    return ScoringModel(stats, model, list(BASELINE_FEATURES))
 
 
-def fit_scoring_model(stop_visits: DataFrame, preset: str = "rf_unbounded", output_dir: str | None = None
+def fit_scoring_model(stop_visits: DataFrame, preset: str | dict = "rf_unbounded", output_dir: str | None = None
                       ) -> ScoringModel:
     """Fit fill, scale and forest on all labelled visits; save them when ``output_dir`` is given."""
-    frame = _labelled(baseline_frame(stop_visits), LABEL)
-    stats = fit_fill_scale(frame, BASELINE_FEATURES)
-    model = models.fit_model(stats.fill_and_scale(frame), BASELINE_FEATURES, LABEL, preset, 42)
+    scorer = fit_on_frame(baseline_frame(stop_visits), preset)
     if output_dir:
-        model.write().save(f"{output_dir}/model")
-        save_fill_scale(stats, f"{output_dir}/fill_scale", stop_visits.sparkSession)
-    return ScoringModel(stats, model, list(BASELINE_FEATURES))
+        scorer.save(stop_visits.sparkSession, output_dir)
+    return scorer
 
 
 def load_scoring_model(spark, output_dir: str) -> ScoringModel:
-    from pyspark.ml.regression import RandomForestRegressionModel
-    model = RandomForestRegressionModel.load(f"{output_dir}/model")
+    model = forest.ForestModel.load(spark, f"{output_dir}/model")
     return ScoringModel(load_fill_scale(spark, f"{output_dir}/fill_scale"), model, list(BASELINE_FEATURES))
 
 

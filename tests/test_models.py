@@ -69,6 +69,17 @@ def test_forest_raw_predictions_beat_mean(spark):
     assert preds.where(F.col("prediction").isNull()).count() == 0
 
 
+@pytest.mark.parametrize("fit", [modelling.fit_gradient_boosting, modelling.fit_histogram_boosting])
+def test_boosting_beats_the_mean(spark, visits, fit):
+    labels = visits.select(KEY, LABEL).dropDuplicates([KEY])
+    joined = fit(spark, data_dir("sf0.01")).join(labels, KEY).where(F.col(LABEL).isNotNull())
+    assert joined.select(F.sqrt(F.avg((F.col("prediction") - F.col(LABEL)) ** 2))).first()[0] < 0.95 * _mean_rmse(spark)
+
+
+def test_baseline_forecast_beats_the_mean(spark, visits, tmp_path):
+    assert forecasting.baseline_forecast(visits, str(tmp_path)).metrics["rmse"] < 0.95 * _mean_rmse(spark)
+
+
 def test_scoring_features_use_training_names(spark):
     train = outputs.prepare_training_features(spark, data_dir("sf0.01"))
     scoring = outputs.prepare_scoring_features(spark, data_dir("sf0.01"))
@@ -77,6 +88,7 @@ def test_scoring_features_use_training_names(spark):
     indicator = scoring.where(F.col("feature").rlike("^(part|line_id|alternative|station_id|station_index|cluster)_"))
     assert indicator.where(F.col("value") != 1).count() == 0
     assert train.where(F.col("value") == 0).count() == 0
+    assert scoring.where(F.isnan("value")).count() == 0
 
 
 def test_histogram_boosting_recovers_a_step(spark):
@@ -106,7 +118,7 @@ def test_histogram_boosting_keeps_feature_columns(spark):
 def test_saved_scoring_model_gives_the_same_counts(spark, tmp_path):
     visits = spark.read.parquet(f"{data_dir('odd')}/stop_visits.parquet")
     to_score = spark.read.parquet(f"{data_dir('odd')}/visits_to_score.parquet")
-    small = {"kind": "forest", "numTrees": 3, "maxDepth": 3}
+    small = {"kind": "forest", "trees": 3, "max_depth": 3}
     fitted = forecasting.fit_scoring_model(visits, preset=small, output_dir=str(tmp_path / "model"))
     loaded = forecasting.load_scoring_model(spark, str(tmp_path / "model"))
     first, again = fitted.score(to_score), loaded.score(to_score)

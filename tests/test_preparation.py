@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridecount.operators.features import one_hot_names
+from ridecount.operators.sampling import split_train_test
 from ridecount.plans import forecasting, preparation
 from ridecount.schema import BASELINE_FEATURES, KEY, LABEL, ONE_HOT_COLUMNS
 from ridecount.sources.csv_files import READ_OPTIONS
 from table_checks import data_dir
 
-SMALL_FOREST = {"kind": "forest", "numTrees": 3, "maxDepth": 3}
+SMALL_FOREST = {"kind": "forest", "trees": 3, "max_depth": 3}
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +54,7 @@ def test_fitting_on_all_rows_and_imputed_labels(spark, visits, tmp_path):
     means = forecasting.load_fill_scale(spark, str(tmp_path / "run/fill_scale")).means
     want = forecasting.fit_fill_scale(forecasting.baseline_frame(visits), BASELINE_FEATURES).means
     assert means == pytest.approx(want)
-    assert run.metrics["rows"] == run.predictions.count()
+    split = split_train_test(visits, KEY)
+    assert run.metrics["rows"] == split.where(F.col("is_test") & F.col(LABEL).isNotNull()).count() < run.predictions.count()
     with pytest.raises(ValueError):
         forecasting.baseline_forecast(visits, str(tmp_path / "other"), fit_on="some")
