@@ -1,6 +1,6 @@
 """Runnable jobs of text preparation: (spark, data_dir) -> DataFrame.
 
-Data folders hold ``documents.parquet``, ``pages.parquet`` and ``embeddings.parquet``. Jobs that
+Data folders hold ``documents.parquet``, ``labels.parquet``, ``pages.parquet`` and ``embeddings.parquet``. Jobs that
 tokenize take the folder of the vocabulary files, by default the environment variable TOKENIZER_DIR.
 """
 
@@ -18,8 +18,10 @@ from ridecount.llm import (
     near_copies,
     packing,
     passages,
+    phrases,
     prefix_bpe,
     quality,
+    text_classifier,
     token_counts,
     token_files,
     vector_links,
@@ -122,3 +124,21 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-copies of every document, and which document of each group stays."""
     groups = near_copies.near_copy_groups(documents(spark, data_dir).select("doc_id", "text"))
     return groups.select("doc_id", "group_id", "kept")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is a good one, learned from labelled documents.
+
+    A third of the documents, by a hash of ``doc_id``, is held out: their labels are never learned from.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = documents(spark, data_dir).select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    labelled = docs.where("NOT held_out").join(labels.where("label IS NOT NULL"), "doc_id")
+    model = text_classifier.train_classifier(labelled)
+    return model.score(docs).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return phrases.mine_phrases(documents(spark, data_dir).select("text", "lang"))
