@@ -71,3 +71,11 @@ def shared_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the shared root for one run."""
     return f"{shared_root(spark)}/ridecount-out/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_output(spark: SparkSession, folder: str) -> None:
+    """Remove intermediate tables that the same run wrote under its own ``new_output_dir`` and needs no more."""
+    if f"{shared_root(spark)}/ridecount-out/" not in folder:
+        raise ValueError(f"{folder} was not made by this library")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
