@@ -5,7 +5,8 @@ over the whole corpus. To count them without moving one row per word, windows
 travel together under an anchor: the smallest hash among the 25-word stretches
 inside the window, which neighbouring windows mostly share and equal windows
 always do. An anchor of one document only holds windows that occur in no other,
-and these go no further. The others are told apart by all 64 bits of their hash.
+and these go no further, as far as a bit table of fixed size tells anchors apart.
+The others are told apart by their anchor and all 64 bits of their hash.
 """
 
 from __future__ import annotations
@@ -14,15 +15,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridecount.llm.bit_table import bit_table, in_table
 from ridecount.llm.segments import text_slices
 from ridecount.llm.words import Words, window_hashes
-from ridecount.session import new_output_dir
+from ridecount.session import new_output_dir, remove_output
 
 WINDOW_WORDS = 50
+# Bits of the table of anchors that several documents have: 16 MB in every task.
+TABLE_BITS = 1 << 27
 
 
 def smallest_of(values: np.ndarray, width: int) -> np.ndarray:
@@ -50,80 +55,63 @@ def anchored_windows(texts: list[str], width: int) -> tuple[Words, np.ndarray, n
     return words, starts, anchor, np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])))
 
 
-def anchored_runs(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
-    """A row per run of windows in ``docs`` (doc_id, text): doc_id, text_key, anchor, start (its first word)."""
+def keys() -> list:
+    """A document's place in the corpus (null: last) and what tells rows of one doc_id apart."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"), F.xxhash64("text").alias("text_key")]
+
+
+def window_runs(docs: DataFrame, width: int, shared: Broadcast | None = None) -> DataFrame:
+    """A row per run of windows in ``docs`` (doc_id, text): anchor, doc_id and, for anchors in a table, more.
+
+    With ``shared``, a bit table, only runs whose anchor may be in it count, and they have text_key, start (the first
+    window's first word) and hashes (one for every window).
+    """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for texts in text_slices(t.as_py() for t in batch.column("text")):
                 words, starts, anchor, new = anchored_windows(texts, width)
+                ends = np.append(new[1:], len(starts)).astype(np.int64)
+                if shared is not None and len(new):
+                    wanted = in_table(shared.value, anchor[new])
+                    new, ends = new[wanted], ends[wanted]
                 if len(new):
                     text = words.text_of_word()[starts[new]]
                     rows = pa.array(text + at)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(rows), batch.column("text_key").take(rows),
-                         pa.array(anchor[new].view(np.int64)), pa.array((starts[new] - words.first[text]).astype(np.int32))],
-                        ["doc_id", "text_key", "anchor", "start"])
+                    columns = [pa.array(anchor[new].view(np.int64)), batch.column("doc_id").take(rows)]
+                    if shared is not None:
+                        sizes = ends - new
+                        bounds = np.append(0, np.cumsum(sizes))
+                        windows = np.repeat(new - bounds[:-1], sizes) + np.arange(bounds[-1])
+                        hashes = window_hashes(words.hashes, width)[starts[windows]].view(np.int64)
+                        columns += [batch.column("text_key").take(rows), pa.array((starts[new] - words.first[text]).astype(np.int32)),
+                                    pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes))]
+                    yield pa.RecordBatch.from_arrays(columns, names)
                 at += len(texts)
 
-    return docs.select(*keys(), "text").mapInArrow(runs, "doc_id long, text_key long, anchor long, start int")
-
-
-def keys() -> list:
-    """A document's place in the corpus (null: last) and what tells rows of one doc_id apart."""
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"), F.xxhash64("text").alias("text_key")]
+    schema = "anchor long, doc_id long" + (", text_key long, start int, hashes array<long>" if shared is not None else "")
+    names = [column.split(" ")[0] for column in schema.split(", ")]
+    return docs.select(*keys(), "text").mapInArrow(runs, schema)
 
 
 def repeated_starts(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """Where windows start that also start in a document with a smaller doc_id: doc_id, text_key, starts."""
     spark = docs.sparkSession
     folder = new_output_dir(spark, "passages")
-    anchored_runs(docs, width).write.parquet(f"{folder}/runs")
-    runs = spark.read.parquet(f"{folder}/runs")
     several = F.min("doc_id") < F.max("doc_id")
-    shared = runs.groupBy("anchor").agg(several.alias("shared")).where("shared").select("anchor")
-    wanted = runs.join(shared, "anchor").groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("runs"))
-    windows_of_runs(docs, wanted, width).write.parquet(f"{folder}/candidates")
-    candidates = spark.read.parquet(f"{folder}/candidates")
-    first = candidates.groupBy("anchor", "hash").agg(F.min("doc_id").alias("first"), several.alias("shared"))
-    first = first.where("shared").drop("shared")
-    later = candidates.join(first, ["anchor", "hash"]).where("doc_id > first")
+    anchors = window_runs(docs, width).groupBy("anchor").agg(several.alias("shared")).where("shared").select("anchor")
+    shared = spark.sparkContext.broadcast(bit_table(anchors, TABLE_BITS))
+    window_runs(docs, width, shared).write.parquet(f"{folder}/runs")
+    windows = spark.read.parquet(f"{folder}/runs").select(
+        "anchor", "doc_id", "text_key", "start", F.posexplode("hashes").alias("step", "hash"))
+    first = windows.groupBy("anchor", "hash").agg(F.min("doc_id").alias("first"), several.alias("shared")).where("shared").drop("shared")
+    later = windows.withColumn("start", F.col("start") + F.col("step")).drop("step").join(first, ["anchor", "hash"]).where("doc_id > first")
     later.groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts")).write.parquet(f"{folder}/later")
+    remove_output(spark, f"{folder}/runs")
     return spark.read.parquet(f"{folder}/later")
 
 
-def windows_of_runs(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """A row for every window of the runs in ``wanted`` (doc_id, text_key, runs): doc_id, text_key, anchor, hash, start.
-
-    Hashes are made from the text again, so that only windows that may repeat take up their full 64 bits on disk.
-    """
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("runs")
-            at = 0
-            for texts in text_slices(t.as_py() for t in batch.column("text")):
-                words, starts, anchor, new = anchored_windows(texts, width)
-                part = lists.slice(at, len(texts))
-                run_starts = part.flatten().to_numpy() + np.repeat(words.first[:-1], part.value_lengths().to_numpy())
-                chosen = np.repeat(np.isin(starts[new], run_starts), np.diff(np.append(new, len(starts))))
-                first = starts[chosen]
-                text = words.text_of_word()[first]
-                rows = pa.array(text + at)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(rows), batch.column("text_key").take(rows),
-                     pa.array(anchor[chosen].view(np.int64)),
-                     pa.array(window_hashes(words.hashes, width)[first].view(np.int64)),
-                     pa.array((first - words.first[text]).astype(np.int32))],
-                    ["doc_id", "text_key", "anchor", "hash", "start"])
-                at += len(texts)
-
-    texts = docs.select(*keys(), "text").join(wanted, ["doc_id", "text_key"])
-    return texts.select("doc_id", "text_key", "text", "runs").mapInArrow(
-        windows, "doc_id long, text_key long, anchor long, hash long, start int")
-
-
 def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """Remove from each text of ``docs`` (doc_id, text) the words of windows that an earlier document has.
 

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridecount.llm.bit_table import bit_table, in_table
 from ridecount.llm.segments import text_slices
 from ridecount.llm.words import Words, mix, window_hashes
 from ridecount.session import new_output_dir
@@ -57,32 +58,21 @@ class PieceWords(Words):
         return found
 
 
-def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes % np.uint64(64 * len(table))
-    return (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
-
-
 def phrase_table(phrases: DataFrame) -> np.ndarray:
-    """Bits of the hashes of ``phrases`` (lang, key); its size is fixed."""
+    """The bit table of ``phrases`` (lang, key)."""
 
-    length = TABLE_BITS
-
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            size = len(batch.column("key")[0].as_py()) // 8
-            words = np.frombuffer(b"".join(batch.column("key").to_pylist()), ">u8").astype(np.uint64)
-            languages = batch.column("lang").dictionary_encode()
-            salt = language_salts(languages.dictionary.to_pylist())[languages.indices.to_numpy()]
-            bit = mix(window_hashes(words, size)[::size] ^ salt) % np.uint64(length)
-            mask = np.left_shift(np.uint64(1), bit & np.uint64(63)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array((bit >> np.uint64(6)).astype(np.int32)), pa.array(mask)], ["slot", "mask"])
-
-    found = phrases.select("lang", "key").mapInArrow(bits, "slot int, mask long").groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow()
-    table = np.zeros(length // 64, dtype=np.uint64)
-    table[found.column("slot").to_numpy()] = found.column("mask").to_numpy().view(np.uint64)
-    return table
+            keys = batch.column("key").to_pylist()
+            for size in sorted({len(key) // 8 for key in keys}):
+                rows = [at for at, key in enumerate(keys) if len(key) == 8 * size]
+                words = np.frombuffer(b"".join(keys[at] for at in rows), ">u8").astype(np.uint64)
+                languages = batch.column("lang").take(pa.array(rows)).dictionary_encode()
+                salt = language_salts(languages.dictionary.to_pylist())[languages.indices.to_numpy()]
+                found = mix(window_hashes(words, size)[::size] ^ salt)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["hash"])
+
+    return bit_table(phrases.select("lang", "key").mapInArrow(hashes, "hash long"), TABLE_BITS)
 
 
 def language_salts(languages: Sequence[str]) -> np.ndarray:
