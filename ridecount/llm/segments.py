@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable
 
 # Unicode white space; \x1c-\x1f are white space to Python only, not to tokenizers.
 SEGMENT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-MAX_REMEMBERED = 300_000
+MAX_REMEMBERED = 600_000
 # Segments longer than this are encoded each time they occur, which bounds the memory.
 MAX_LENGTH = 64
 
@@ -36,7 +36,9 @@ class SegmentMemory:
 
     def values(self, text: str) -> list:
         """The value of every segment of a text, in order; none for an empty text."""
-        segments = SEGMENT.findall(text)
+        return self.values_of(SEGMENT.findall(text))
+
+    def values_of(self, segments: list[str]) -> list:
         found = self._young
         try:
             return [found[s] for s in segments]
@@ -67,8 +69,24 @@ class SegmentMemory:
 _loaded: dict = {}
 
 
+def stage() -> int | None:
+    from pyspark import TaskContext
+
+    context = TaskContext.get()
+    return context.stageId() if context else None
+
+
+def forget_other_stages() -> None:
+    """Free what a worker remembers from earlier stages: it would stay in memory while the worker does other work."""
+    own = stage()
+    for key in [key for key in _loaded if key[0] != own]:
+        del _loaded[key]
+
+
 def once(key: tuple, make: Callable[[], object]) -> object:
-    """One object per Python worker, made at first use."""
+    """One object per Python worker and stage, made at first use."""
+    forget_other_stages()
+    key = (stage(), *key)
     if key not in _loaded:
         _loaded[key] = make()
     return _loaded[key]
@@ -145,6 +163,7 @@ def read_file(path: str) -> bytes:
 
 def text_slices(texts: Iterable[str | None], limit: int = 4_000_000) -> Iterable[list[str]]:
     """Consecutive lists of texts (null: empty) of about ``limit`` characters; a longer text stands alone."""
+    forget_other_stages()
     part: list[str] = []
     size = 0
     for text in texts:
