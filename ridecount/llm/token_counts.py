@@ -121,13 +121,19 @@ def count_tokens(docs: DataFrame, rank_file: bytes, pattern: str, find_edits: Ca
             for texts in text_slices(t.as_py() for t in batch.column("text")):
                 rows = []
                 for text in texts:
-                    tree = CountTree(text, tokens)
-                    before, tree.encoded = tree.tokens, 0
+                    segments = SEGMENT.findall(text)
+                    counts = [value[0] for value in memory.values_of(segments)]
+                    leaves = [(sum(map(len, segments[i : i + LEAF_SEGMENTS])), sum(counts[i : i + LEAF_SEGMENTS]))
+                              for i in range(0, len(segments), LEAF_SEGMENTS)]
+                    before = after = sum(counts)
+                    encoded = 0
                     edits = find_edits(text)
-                    for start, stop, new in reversed(edits):
-                        tree.replace(start, stop, new)
-                    leaves = [{"chars": c, "tokens": t} for c, t in tree.leaves()]
-                    rows.append((before, len(edits), tree.tokens, tree.encoded, leaves))
+                    if edits:
+                        tree = CountTree(text, tokens, leaves)
+                        for start, stop, new in reversed(edits):
+                            tree.replace(start, stop, new)
+                        leaves, after, encoded = tree.leaves(), tree.tokens, tree.encoded
+                    rows.append((before, len(edits), after, encoded, [{"chars": c, "tokens": t} for c, t in leaves]))
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows), (*[pa.int64()] * 4, leaf))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, len(texts)), *columns],
