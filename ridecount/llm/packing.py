@@ -23,6 +23,9 @@ ID_BYTES = 4
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 # Pieces packed together by one task; more than this go into further blocks.
 BLOCK = 40_000
+# What the residual tokens, documents and attention cost of a sequence weigh. Tokens decide; among sequences that are
+# left with about as many, pieces go where documents and attention leave least room too.
+WEIGHTS = (1.0, 0.1, 0.1)
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: bytes, end_id: int, capacity: int) -> DataFrame:
@@ -59,7 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: bytes, end_id: int, capacity:
 
 
 def pack(pieces: DataFrame, tokens: int, documents: int | None = None, attention: int | None = None,
-         weights: tuple[float, float, float] = (1.0, 0.0, 0.0), rule: str = "norm") -> DataFrame:
+         weights: tuple[float, float, float] = WEIGHTS, rule: str = "norm") -> DataFrame:
     """Assign every piece (``length`` up to ``tokens``) to a sequence.
 
     ``documents`` and ``attention`` default to values that ``tokens`` implies, so that they do not bind.
