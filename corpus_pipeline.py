@@ -7,6 +7,8 @@ the next stage's documents, so that a lost executor costs at most the stage unde
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut runs of lines that occur earlier, and drop documents of which nothing is left."""
-    return with_kept_text(docs, line_runs.remove_repeated_runs(docs))
+    return with_kept_text(docs, line_runs.remove_repeated_runs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,17 +33,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut 50-word windows that an earlier document has, and drop documents of which nothing is left."""
-    return with_kept_text(docs, passages.remove_repeated_passages(docs))
+    return with_kept_text(docs, passages.remove_repeated_passages)
+
 
+def with_kept_text(docs: DataFrame, remove: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` with the text that ``remove`` leaves; ``n_chars`` follows where the text changed.
 
-def with_kept_text(docs: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """``docs`` with the text that cleaning left; ``n_chars`` follows where the text changed."""
+    The documents' columns travel in one, so that none clashes with what the removal reports.
+    """
+    cleaned = remove(docs.select("doc_id", "text", F.struct(*docs.columns).alias("document")))
     left = cleaned.where((F.col("n_removed") == 0) | F.col("kept_text").rlike(line_runs.HAS_WORD))
-    columns = {"text": F.col("kept_text")}
+    columns = {c: F.col("document")[c] for c in docs.columns}
+    columns["text"] = F.col("kept_text")
     if "n_chars" in docs.columns:
         length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars"))
-    return left.withColumns(columns).select(*docs.columns)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(columns["n_chars"])
+    return left.select(*[value.alias(name) for name, value in columns.items()])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -200,3 +200,36 @@ def test_pages_are_compared_with_the_nearest_other_urls(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(7)
     found = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
     assert found == {i: text.strip() for i, text in own.items()}
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<script>var a = '<article >'</script><!-- <main> --><p>Loose text</p>", "Loose text"),
+    ("<p>Own text</p><article class='comment'><p>Nice!</p></article>", "Own text"),
+    ("<article><p>Own text<article><p>Nice!</article></article>", "Own text"),
+    ("<article><p>Own</p><div class='related-work'><p>Earlier work</p></div><p class=social>Society</p></article>", "Own\nEarlier work\nSociety"),
+    ("<article class=teaser><p>Read more</article><article><h1>Title</h1><p>The long text</article><article><p>Next</article>", "Title\nThe long text"),
+    ("<main><h1>Title</h1><nav>Menu</nav><p>Text</main><p>After", "Title\nText"),
+    ("<main></main><article></article><p>Text", "Text"),
+    ("<article>" + "<p>word" * 50_000 + "</article>", "\n".join(["word"] * 50_000)),
+])
+def test_the_article_is_found_by_its_elements(spark, page, text):
+    pages = spark.createDataFrame([(1, "http://a.b/1", page)], "page_id long, url string, html string")
+    assert html_text.extract_text(pages).first().text == text
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark):
+    import corpus_pipeline
+
+    repeated = "one line here\nanother line here\na third line here"
+    own = " ".join(f"own{i}" for i in range(80))
+    rows = [(1, f"{repeated}\n{own}", 77), (2, f"{repeated}\nkept", 78), (3, repeated, 79), (4, None, 80), (5, f"intro {own}", 81)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_removed long").selectExpr(
+        "*", "length(text) AS n_chars", "'x' AS document", "'y' AS kept_text", "'z' AS removed", "1 AS n_words", "2 AS n_lines")
+    lines, passages_left = (dict((r.doc_id, r) for r in stage(spark, docs, "").collect())
+                            for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_repeated_passages))
+    assert corpus_pipeline.drop_repeated_lines(spark, docs, "").columns == docs.columns
+    assert {i: r.text for i, r in lines.items()} == {1: rows[0][1], 2: "kept", 4: None, 5: rows[4][1]}
+    assert passages_left[5].text.strip() == "intro" and len(passages_left) == 5
+    for found in (lines, passages_left):
+        assert all((r.n_removed, r.kept_text, r.document, r.removed) == (76 + i, "y", "x", "z") for i, r in found.items())
+    assert lines[2].n_chars == 4
