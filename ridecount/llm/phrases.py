@@ -33,6 +33,9 @@ MAX_WORDS = 4
 TABLE_BITS = 1 << 26
 # Characters whose phrases a task counts at once.
 SLICE_CHARACTERS = 8_000_000
+# A prefix at one in so many words has its stripes cut into parts, so that no task merges all of them.
+COMMON = 200
+STRIPE_PARTS = 64
 # Parts of a language that are ranked apart before the best of all parts are.
 RANKED_PARTS = 64
 # Lower case for A to Z; all that ends a piece of text becomes a line break.
@@ -58,26 +61,39 @@ class PieceWords(Words):
         return found
 
 
+def key_hashes(keys: list[bytes], languages: list[str]) -> np.ndarray:
+    """The salted hash of each phrase, as tasks find it in texts."""
+    found = np.zeros(len(keys), dtype=np.uint64)
+    salts = language_salts(languages)
+    sizes = np.array([len(key) // 8 for key in keys])
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        words = np.frombuffer(b"".join(keys[at] for at in rows), ">u8").astype(np.uint64)
+        found[rows] = mix(window_hashes(words, size)[::size] ^ salts[rows])
+    return found
+
+
 def phrase_table(phrases: DataFrame) -> np.ndarray:
     """The bit table of ``phrases`` (lang, key)."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column("key").to_pylist()
-            for size in sorted({len(key) // 8 for key in keys}):
-                rows = [at for at, key in enumerate(keys) if len(key) == 8 * size]
-                words = np.frombuffer(b"".join(keys[at] for at in rows), ">u8").astype(np.uint64)
-                languages = batch.column("lang").take(pa.array(rows)).dictionary_encode()
-                salt = language_salts(languages.dictionary.to_pylist())[languages.indices.to_numpy()]
-                found = mix(window_hashes(words, size)[::size] ^ salt)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["hash"])
+            found = key_hashes(batch.column("key").to_pylist(), batch.column("lang").to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["hash"])
 
     return bit_table(phrases.select("lang", "key").mapInArrow(hashes, "hash long"), TABLE_BITS)
 
 
+def common_phrases(phrases: DataFrame, words: int) -> np.ndarray:
+    """Hashes of the phrases that begin at one in ``COMMON`` words or more, of which there are at most ``COMMON``."""
+    found = phrases.where(F.col("n") * COMMON >= words).select("key", "lang").collect()
+    return key_hashes([bytes(r.key) for r in found], [r.lang for r in found])
+
+
 def language_salts(languages: Sequence[str]) -> np.ndarray:
     """A hash of each language's name."""
-    return np.array([int.from_bytes(hashlib.md5(name.encode("utf-8")).digest()[:8], "big") for name in languages], dtype=np.uint64)
+    known = {name: int.from_bytes(hashlib.md5(name.encode("utf-8")).digest()[:8], "big") for name in set(languages)}
+    return np.array([known[name] for name in languages], dtype=np.uint64)
 
 
 def distinct_words(texts: DataFrame) -> DataFrame:
@@ -116,10 +132,12 @@ def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[PieceWords, tupl
                 yield words, (language, salts[language]), names
 
 
-def stripes(texts: DataFrame, sizes: Sequence[int], known: int, table: np.ndarray) -> DataFrame:
+def stripes(texts: DataFrame, sizes: Sequence[int], known: int, table: np.ndarray, common: np.ndarray) -> DataFrame:
     """Merged stripes of phrases of ``sizes`` words: lang, key and n.
 
-    Only phrases count whose parts of ``known`` words are all in the table of frequent ones.
+    Only phrases count whose parts of ``known`` words are all in the table of frequent ones. Stripes travel whole to
+    where they are merged, but for those of prefixes that begin with ``common`` words: each of these is cut into
+    parts by the words that follow.
     """
     shared = texts.sparkSession.sparkContext.broadcast(table)
 
@@ -142,19 +160,21 @@ def stripes(texts: DataFrame, sizes: Sequence[int], known: int, table: np.ndarra
                 first = found[first]
                 # Phrases with one prefix form its stripe.
                 prefix = mix(window_hashes(words.hashes, size - 1)[first] ^ salt[first])
-                order = np.argsort(prefix, kind="stable")
-                first, n, prefix = first[order], n[order], prefix[order]
-                begin = np.flatnonzero(np.append(True, prefix[1:] != prefix[:-1]))
+                part = (words.hashes[first + size - 1] % np.uint64(STRIPE_PARTS)).astype(np.int32)
+                part[~np.isin(mix(hashes[first] ^ salt[first]), common)] = 0
+                order = np.lexsort([part, prefix])
+                first, n, prefix, part = first[order], n[order], prefix[order], part[order]
+                begin = np.flatnonzero(np.append(True, (prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1])))
                 bounds = pa.array(np.append(begin, len(first)).astype(np.int32))
                 following = words.hashes[first + size - 1].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [names.take(pa.array(language[first[begin]])), packed(words.hashes, first[begin], size - 1),
+                    [names.take(pa.array(language[first[begin]])), packed(words.hashes, first[begin], size - 1), pa.array(part[begin]),
                      pa.ListArray.from_arrays(bounds, pa.array(following)), pa.ListArray.from_arrays(bounds, pa.array(n))],
-                    ["lang", "prefix", "next", "counts"])
+                    ["lang", "prefix", "part", "next", "counts"])
 
-    filled = texts.mapInArrow(count, "lang string, prefix binary, next array<long>, counts array<long>")
-    entries = filled.select("lang", "prefix", F.inline(F.arrays_zip("next", "counts")))
-    merged = entries.groupBy("lang", "prefix", "next").agg(F.sum("counts").alias("n"))
+    filled = texts.mapInArrow(count, "lang string, prefix binary, part int, next array<long>, counts array<long>")
+    entries = filled.repartition("lang", "prefix", "part").select("lang", "prefix", "part", F.inline(F.arrays_zip("next", "counts")))
+    merged = entries.groupBy("lang", "prefix", "part", "next").agg(F.sum("counts").alias("n"))
     return merged.select("lang", F.concat("prefix", F.unhex(F.lpad(F.hex("next"), 16, "0"))).alias("key"), "n")
 
 
@@ -175,8 +195,9 @@ def mine_phrases(docs: DataFrame, least: int = 30, covered: int = 80, best: int
     frequent = F.col("n") >= least
     known = words.where(frequent).select("lang", "key", "n")
     parts = [known]
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     for size, sizes in ((1, [2]), (2, list(range(3, MAX_WORDS + 1)))):
-        stripes(texts, sizes, size, phrase_table(known)).where(frequent).write.parquet(f"{folder}/phrases-{size}")
+        stripes(texts, sizes, size, phrase_table(known), common_phrases(known, total)).where(frequent).write.parquet(f"{folder}/phrases-{size}")
         known = spark.read.parquet(f"{folder}/phrases-{size}")
         parts.append(known)
     counted = parts[0].union(parts[1]).union(parts[2])
