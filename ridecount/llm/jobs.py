@@ -131,11 +131,10 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A third of the documents, by a hash of ``doc_id``, is held out: their labels are never learned from.
     """
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    docs = documents(spark, data_dir).select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    labelled = docs.where("NOT held_out").join(labels.where("label IS NOT NULL"), "doc_id")
-    model = text_classifier.train_classifier(labelled)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    docs = documents(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
+    model = text_classifier.train_classifier(docs, labels)
     return model.score(docs).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -99,10 +99,11 @@ class TextClassifier:
         return docs.select(F.col("text").alias("_text"), *names).mapInArrow(add, kept.schema.add("score", "double"))
 
 
-def train_classifier(labelled: DataFrame, texts_per_class: int = TRAINING_TEXTS, seed: int = 1) -> TextClassifier:
-    """Train on rows of ``labelled`` (text, label 0 or 1), at most ``texts_per_class`` of each class, drawn by a hash.
+def train_classifier(docs: DataFrame, labels: DataFrame, texts_per_class: int = TRAINING_TEXTS, seed: int = 1) -> TextClassifier:
+    """Train on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, label) marks 0 or 1.
 
-    Rows with another label or none are left out. With one class or none in the rows, all texts score 0.5.
+    Of each class at most ``texts_per_class`` labels are drawn, by a hash of ``doc_id``; only their texts are read from
+    ``docs``. Other labels and ids without a text row are left out. With one class or none, all texts score 0.5.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,9 +114,11 @@ def train_classifier(labelled: DataFrame, texts_per_class: int = TRAINING_TEXTS,
                     [pa.array([label], pa.int32()), pa.array([buckets.astype("<i4").tobytes()]),
                      pa.array([(n / n.sum()).astype("<f4").tobytes()])], ["label", "buckets", "shares"])
 
-    rows = labelled.select("text", F.col("label").cast("int").alias("label"))
-    drawn = [rows.where(F.col("label") == label).orderBy(F.xxhash64("text", F.lit(seed))).limit(texts_per_class) for label in (0, 1)]
-    found = drawn[0].union(drawn[1]).mapInArrow(features, "label int, buckets binary, shares binary").toArrow()
+    rows = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("doc_id IS NOT NULL").distinct()
+    drawn = [rows.where(F.col("label") == label).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(texts_per_class)
+             for label in (0, 1)]
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("text", "label")
+    found = texts.mapInArrow(features, "label int, buckets binary, shares binary").toArrow()
     labels = found.column("label").to_numpy()
     if len(np.unique(labels)) < 2:
         return TextClassifier(np.zeros(BUCKETS))

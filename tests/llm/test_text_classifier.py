@@ -17,7 +17,8 @@ def test_held_out_texts_are_told_apart(spark):
 
     rows = [(i, text(i % 4 > 0), int(i % 4 > 0)) for i in range(500)]
     schema = "doc_id long, text string, label int"
-    model = text_classifier.train_classifier(spark.createDataFrame([*rows[:400], (900, None, 1), (901, "no label", None)], schema))
+    known = spark.createDataFrame([*rows[:400], (900, None, 1), (901, "no label", None), (None, "no id", 1)], schema)
+    model = text_classifier.train_classifier(known.drop("label"), known.select("doc_id", "label").unionByName(known.limit(9).select("doc_id", "label")))
     odd = [(901, None, 1), (902, "", 1), (903, " \n", 1), (904, "word " * 400_000, 0), (905, "é", 1), (905, "é", 1)]
     docs = spark.createDataFrame(rows[400:] + odd, schema).selectExpr("*", "'x' AS score")
     scored = model.score(docs).collect()
@@ -37,5 +38,6 @@ def test_scores_do_not_depend_on_the_other_texts():
 
 
 def test_one_class_gives_even_scores(spark):
-    model = text_classifier.train_classifier(spark.createDataFrame([("a", 1)], "text string, label int"))
+    known = spark.createDataFrame([(1, "a", 1)], "doc_id long, text string, label int")
+    model = text_classifier.train_classifier(known, known)
     assert model.scores(["a", ""]).tolist() == [0.5, 0.5]
