@@ -44,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: bytes, end_id: int, capacity:
             for texts in text_slices(t.as_py() for t in batch.column("text")):
                 rows: tuple[list, ...] = ([], [], [], [], [])
                 for text, doc_id in zip(texts, doc_ids):
-                    ids = b"".join(memory.values(text)) + end
+                    ids = memory.ids(text) + end
                     total = len(ids) // ID_BYTES
                     stops = range(total % capacity or capacity, total + 1, capacity)
                     begin = 0

@@ -39,33 +39,56 @@ class SegmentMemory:
         return self.values_of(SEGMENT.findall(text))
 
     def values_of(self, segments: list[str]) -> list:
-        found = self._young
         try:
-            return [found[s] for s in segments]
+            return list(map(self._young.__getitem__, segments))
         except KeyError:
             return self._with_new(segments)
 
     def _with_new(self, segments: list[str]) -> list:
         known = self._young
-        missing = [s for s in dict.fromkeys(segments) if s not in known]
-        long_ones = {}
         unknown = []
-        for s in missing:
+        for s in set(segments).difference(known):
             if s in self._old:
                 known[s] = self._old[s]
             else:
                 unknown.append(s)
+        long_ones = {}
         for s, value in zip(unknown, self._encode(unknown)):
             if len(s) > MAX_LENGTH:
                 long_ones[s] = value
             else:
                 known[s] = value
-        out = [known[s] if s in known else long_ones[s] for s in segments]
+        if long_ones:
+            out = [long_ones[s] if s in long_ones else known[s] for s in segments]
+        else:
+            out = list(map(known.__getitem__, segments))
         if len(known) >= self._limit:
             self._old, self._young = known, {}
         return out
 
 
+class IdMemory:
+    """Ids of whole texts as bytes, from an ``encode`` that gives the ids of each segment as bytes.
+
+    Most texts have single spaces and line breaks between their words. Cutting these at the spaces is several times
+    faster than finding their segments by a pattern; each word then stands for a space and itself. Texts with longer
+    runs of white space, which must stay whole, are cut into segments.
+    """
+
+    CUT_RUN = re.compile(r"[^\S\x1c-\x1f] ")
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+        self._segments = SegmentMemory(encode, MAX_REMEMBERED // 4)
+        self._words = SegmentMemory(lambda words: encode([w if w.startswith("\n") else " " + w for w in words]))
+
+    def ids(self, text: str) -> bytes:
+        spaced = text.replace("\n", " \n")
+        if self.CUT_RUN.search(spaced):
+            return b"".join(self._segments.values(text))
+        first, *words = spaced.split(" ")
+        return b"".join(self._segments.values(first) + self._words.values_of(words))
+
+
 _loaded: dict = {}
 
 
@@ -99,7 +122,7 @@ class LibraryEncoder:
     most corpora, go straight to the library's merge model, which takes half the time of its whole chain.
     """
 
-    LATIN_END = "\u0250"
+    LATIN = range(0x250)
     MARKS = frozenset(".,;:!?")
 
     def __init__(self, tokenizer_json: bytes):
@@ -108,11 +131,11 @@ class LibraryEncoder:
 
         self._tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._model = self._tokenizer.model
-        self._normalizer = self._tokenizer.normalizer
-        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
-        letters = [c for c in map(chr, range(ord(self.LATIN_END))) if c.isalpha()]
-        self._forms = str.maketrans({c: split(c)[0][0] for c in letters})
+        self._merge = self._tokenizer.model.tokenize
+        normalizer, split = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        normal = {c: normalizer.normalize_str(c) if normalizer else c for c in map(chr, self.LATIN) if c.isalpha()}
+        # What the merge model reads for each letter; a letter that becomes several characters goes through the whole chain.
+        self._forms = {c: split(n)[0][0] for c, n in normal.items() if len(n) == 1 and n.isalpha()}
         self._space = split(" a")[0][0][:-1]
         self._marks = {mark: self._whole([mark])[0] for mark in self.MARKS}
 
@@ -121,20 +144,16 @@ class LibraryEncoder:
         return [little_endian(e.ids) for e in encoded]
 
     def _word(self, segment: str) -> bytes | None:
-        spaced = segment[0] == " "
-        word = segment[1:] if spaced else segment
-        mark = b""
-        if word[-1:] in self._marks:
-            mark, word = self._marks[word[-1]], word[:-1]
-        if not word.isalpha() or max(word) >= self.LATIN_END:
+        start, word = (self._space, segment[1:]) if segment[0] == " " else ("", segment)
+        mark = self._marks.get(word[-1:], b"")
+        if mark:
+            word = word[:-1]
+        forms = self._forms
+        try:
+            form = "".join([forms[c] for c in word])
+        except KeyError:
             return None
-        if self._normalizer is not None:
-            word = self._normalizer.normalize_str(word)
-            if not word.isalpha() or max(word) >= self.LATIN_END:
-                return None
-        form = word.translate(self._forms)
-        tokens = self._model.tokenize(self._space + form if spaced else form)
-        return little_endian([t.id for t in tokens]) + mark
+        return little_endian([t.id for t in self._merge(start + form)]) + mark if form else None
 
     def __call__(self, segments: list[str]) -> list[bytes]:
         values = [self._word(s) for s in segments]
@@ -151,9 +170,9 @@ def little_endian(ids: list[int]) -> bytes:
     return packed.tobytes()
 
 
-def library_memory(tokenizer_json: bytes) -> SegmentMemory:
-    """The worker's segment memory over a tokenizer of the ``tokenizers`` library."""
-    return once(("tokenizers", hash(tokenizer_json)), lambda: SegmentMemory(LibraryEncoder(tokenizer_json)))
+def library_memory(tokenizer_json: bytes) -> IdMemory:
+    """The worker's memory of ids from a tokenizer of the ``tokenizers`` library."""
+    return once(("tokenizers", hash(tokenizer_json)), lambda: IdMemory(LibraryEncoder(tokenizer_json)))
 
 
 def read_file(path: str) -> bytes:

@@ -167,7 +167,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: bytes, folder: str, end_i
             starts, counts = [], []
             for texts in text_slices(t.as_py() for t in batch.column("text")):
                 for text in texts:
-                    ids = b"".join(memory.values(text)) + end
+                    ids = memory.ids(text) + end
                     writer.append(ids)
                     starts.append(position)
                     counts.append(len(ids) // ID_BYTES)

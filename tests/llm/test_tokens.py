@@ -33,7 +33,7 @@ def library(name):
 def test_segments_encode_like_whole_texts(text):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         memory = segments.library_memory(jobs.vocabulary(name))
-        assert np.frombuffer(b"".join(memory.values(text)), "<u4").tolist() == library(name)(text)
+        assert np.frombuffer(memory.ids(text), "<u4").tolist() == library(name)(text)
     values = prefix_bpe.bpe_memory(RANKS, jobs.BYTE_BPE_PATTERN).values(text)
     assert " ".join(v[1] for v in values).split() == [str(i) for i in REFERENCE.encode_ordinary(text)]
     assert b"".join(v[2] for v in values) == text.encode()
