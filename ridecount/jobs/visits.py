@@ -1,4 +1,4 @@
-"""Jobs that complete stop visits before they are used: repair and merging with delivered exports."""
+"""Jobs on stop visits as such: repair, merging with delivered exports, and riders between stops."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecount.operators.repair import add_filled_hour, fill_positions
+from ridecount.operators.rider_flows import rider_flows
 from ridecount.plans import merging
 from ridecount.schema import load_table
 from ridecount.session import new_output_dir
@@ -69,3 +70,8 @@ def merge_exports(spark: SparkSession, data_dir: str, table_dir: str | None = No
     merging.merge_visits(load_table(spark, data_dir, "stop_visits"), out)
     merging.merge_exports(load_table(spark, data_dir, "export_lines"), load_table(spark, data_dir, "export_arrivals"), out)
     return merging.merged_visits(spark, out)
+
+
+def estimate_rider_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and expected riders from each station of a line to each later one, to plan routes."""
+    return rider_flows(load_table(spark, data_dir, "stop_visits"))

@@ -79,7 +79,7 @@ def load_fill_scale(spark, path: str) -> FillScale:
     return FillScale(tuple(r.feature for r in rows), tuple(r.mean for r in rows), tuple(r.stddev for r in rows))
 
 
-def _write_metrics(spark, metrics: dict, path: str) -> None:
+def write_metrics(spark, metrics: dict, path: str) -> None:
     spark.createDataFrame([(json.dumps(metrics, sort_keys=True),)], "value string").coalesce(1) \
         .write.text(path)
 
@@ -137,7 +137,7 @@ def forecast(frame: DataFrame, features: Sequence[str], output_dir: str, preset:
         importances = evaluation.rank_features(models.feature_importances(model, features))
         write_csv(importances.select(F.col("feature").alias("Feature"), F.col("importance").alias("Importance"),
                                      "rank").coalesce(1), f"{output_dir}/feature_importances.csv")
-    _write_metrics(spark, metrics, f"{output_dir}/metrics")
+    write_metrics(spark, metrics, f"{output_dir}/metrics")
     log.info("forecast %s seed %s: MAE %s RMSE %s", preset, seed, metrics["mae"], metrics["rmse"])
     return Forecast(predictions, metrics, output_dir, seed, features, importances)
 
@@ -221,7 +221,7 @@ def compare_models(df: DataFrame, output_dir: str, threshold: float = 0.1, seed:
     write_predictions(table.select(KEY, F.col(f"_c{best_i}").alias(LABEL)), f"{output_dir}/{csv_name}")
     summary = spark.createDataFrame([r.asDict() for r in rows],
                                     "model string, position int, mae double, rmse double, is_best boolean")
-    _write_metrics(spark, {"features": features, "best": best.model, "csv": csv_name}, f"{output_dir}/metrics")
+    write_metrics(spark, {"features": features, "best": best.model, "csv": csv_name}, f"{output_dir}/metrics")
     return Forecast(summary, {"best": best.model, "features": features}, output_dir, seed, features,
                     extra={"csv": f"{output_dir}/{csv_name}"})
 
