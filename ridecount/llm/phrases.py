@@ -208,7 +208,7 @@ def mine_phrases(docs: DataFrame, least: int = 30, covered: int = 80, best: int
     inner = F.explode(F.array(F.expr("substring(key, 1, length(key) - 8)"), F.expr("substring(key, 9)")))
     around = phrases.where(length > 2).select("lang", inner.alias("key"), F.col("n").alias("longer"))
     around = around.groupBy("lang", "key").agg(F.max("longer").alias("longer"))
-    wide = lambda c: F.col(c).cast("decimal(20,0)")
+    wide = lambda c: F.col(c).cast("decimal(20,0)")
     kept = phrases.join(around, ["lang", "key"], "left").where(
         F.col("longer").isNull() | (wide("longer") * 100 < wide("n") * covered)).drop("longer")
 

@@ -95,7 +95,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def with_features(measured: DataFrame) -> DataFrame:
     """Add ``base_failed`` and the transformed statistics ``x`` that outliers are judged by."""
-    share = lambda part, whole: F.sqrt(F.col(part) / F.greatest(F.col(whole), F.lit(1)))
+    share = lambda part, whole: F.sqrt(F.col(part) / F.greatest(F.col(whole), F.lit(1)))
     x = [F.log(F.col("n_words") + 1.0), F.log((F.col("word_chars") + 1.0) / (F.col("n_words") + 1.0)),
          share("n_symbols", "word_chars"), F.log1p("n_dup_lines") / 4, share("n_repeat_words", "n_words")]
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))

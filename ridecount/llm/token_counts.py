@@ -114,7 +114,10 @@ def count_tokens(docs: DataFrame, rank_file: bytes, pattern: str, find_edits: Ca
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = bpe_memory(rank_file, pattern)
-        tokens = lambda part: sum(v[0] for v in memory.values(part))
+
+        def tokens(part: str) -> int:
+            return sum(value[0] for value in memory.values(part))
+
         leaf = pa.list_(pa.struct([("chars", pa.int32()), ("tokens", pa.int32())]))
         for batch in batches:
             at = 0

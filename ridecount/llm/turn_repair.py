@@ -113,7 +113,7 @@ def with_faults(turns: DataFrame, folder: str) -> DataFrame:
     Turns are ordered by number (nulls first), role and text over all tasks, and ``place`` numbers them in this order.
     Texts that begin alike for long are ordered by a hash, and equal ones may be dealt to several tasks.
     """
-    text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(" ")).alias(c)
+    text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(" ")).alias(c)
     order = ["conv_id", "turn", "role", F.substring("text", 1, 64), F.xxhash64("text")]
     said = turns.select("conv_id", "turn", text("role"), text("text"))
     ordered = said.repartitionByRange(*order, F.monotonically_increasing_id()).sortWithinPartitions(*order)

@@ -105,9 +105,9 @@ def near_points(points: DataFrame, least_cosine: float) -> DataFrame:
     before = chunks.select("label", "size", "block", (F.col("slab") + 1).alias("slab"), F.col("chunks").alias("last_chunks"))
     own = at.join(chunks, place).join(after, place, "left").join(before, place, "left")
     chunk = F.pmod(F.xxhash64("point"), F.col("chunks")).cast("int")
-    tile = lambda slab, low, high, side: F.struct(
+    tile = lambda slab, low, high, side: F.struct(
         slab.alias("slab"), low.cast("int").alias("low"), high.cast("int").alias("high"), side.alias("side"))
-    every = lambda count: F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(
+    every = lambda count: F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(
         F.array().cast("array<int>"))
     # A task holds one chunk of a slab (low = high), two of one slab (high >= 0), or one of a slab and one of the
     # next (high < 0). With two chunks, only pairs across them are compared: ``side`` tells them apart.

@@ -21,7 +21,7 @@ def frame(spark, rows, schema="doc_id long, text string"):
 
 
 def test_passages_match_brute_force(spark):
-    place = lambda d: 2**63 - 1 if d is None else d
+    place = lambda d: 2**63 - 1 if d is None else d
     first = {}
     for d, text in sorted(TEXTS, key=lambda r: place(r[0])):
         words = WORD.findall(text or "")
@@ -69,7 +69,7 @@ def test_near_copies_group_and_clean_texts_stay(spark):
     draw = np.random.default_rng(5)
     words = [f"w{i}" for i in draw.integers(0, 5000, 4000)]
     base = words[:300]
-    edited = lambda at: " ".join(base[:at] + ["changed"] + base[at + 1 :])
+    edited = lambda at: " ".join(base[:at] + ["changed"] + base[at + 1 :])
     rows = [(10, " ".join(base)), (3, edited(50)), (4, edited(200)), (5, " ".join(words[300:600])), (6, None), (7, ""),
             (8, "short text"), (9, "short  text"), (None, " ".join(words[600:900])), (12, " ".join(base)),
             (13, " ".join(base[:150] + words[1000:1150]))]
@@ -129,7 +129,7 @@ def test_vector_links_match_brute_force(spark, monkeypatch, chunk):
 
 def test_quality_rejects_outliers_of_their_group_only(spark):
     draw = np.random.default_rng(4)
-    plain = lambda n: " ".join(f"word{i}" for i in draw.integers(0, 10**6, n))
+    plain = lambda n: " ".join(f"word{i}" for i in draw.integers(0, 10**6, n))
     rows = [(i, plain(int(draw.integers(80, 300))), "en", "web") for i in range(300)]
     rows += [(900, " ".join(f"w{i}$$$%%%&&&" for i in range(200)), "en", "web"), (901, "short", "en", "web"),
              (902, "again and again " * 50, "en", "web"), (903, None, None, None), (904, plain(100), None, "rare")]

@@ -1,5 +1,6 @@
 """Tokenization, token files, packing and token counts against the tokenizer libraries."""
 
+import functools
 import io
 import os
 import random
@@ -22,6 +23,7 @@ ROWS = [(3, "The thing.\n\nAnother thing, then?  Yes"), (1, None), (2, ""), (3,
         (5, "word " * 3000), (5, "word " * 3000), (7, "x" * 5000)]
 
 
+@functools.cache
 def library(name):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, name))
     tokenizer.encode_special_tokens = True
