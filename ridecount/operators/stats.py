@@ -167,7 +167,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     names = ["i", "j", "n", "x", "xx", "xy", "y", "yy"]
     parts = numbers.mapInArrow(add_up, "i int, j int, " + ", ".join(f"{c} double" for c in names[2:]))
     total = parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in names[2:]])
-    spread = lambda square, a, b: F.col(square) - F.col(a) * F.col(b) / F.nullif("n", F.lit(0.0))
+    spread = lambda square, a, b: F.col(square) - F.col(a) * F.col(b) / F.nullif("n", F.lit(0.0))
     sxx, syy, sxy = spread("xx", "x", "x"), spread("yy", "y", "y"), spread("xy", "x", "y")
     # Sums of equal values differ from their mean by rounding only.
     varies = (sxx > 1e-12 * F.col("xx")) & (syy > 1e-12 * F.col("yy"))
