@@ -23,3 +23,14 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture
+def default_charsets(spark):
+    """A session in which nothing has yet allowed ``decode`` with Windows code pages."""
+    names = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
+    for name in names:
+        spark.conf.set(name, "false")
+    yield
+    for name in names:
+        spark.conf.set(name, "true")

@@ -75,3 +75,9 @@ def test_merged_deliveries_match_brute_force(spark, tmp_path):
     changed = {r[KEY]: r for r in merging.merged_visits(spark, once).collect()}
     assert len(changed) == len(expected)
     assert all(changed[k].asDict().get("passengers_up") == v.get("passengers_up") for k, v in expected.items())
+
+
+def test_merging_needs_no_session_settings(spark, default_charsets, tmp_path):
+    lines, arrivals = (spark.read.parquet(f"{data_dir('odd')}/{name}.parquet") for name in ("export_lines", "export_arrivals"))
+    merging.merge_exports(lines, arrivals, str(tmp_path))
+    assert merging.merged_visits(spark, str(tmp_path)).count() > 0
