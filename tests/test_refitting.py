@@ -119,3 +119,9 @@ def test_nested_samples_of_the_learning_curve(spark, tmp_path):
     for r in rows:
         assert sum(i.importance for i in r.importances) == pytest.approx(1)
         assert spark.read.option("header", "true").csv(r.output_path).columns == [KEY, LABEL]
+
+
+def test_drift_needs_no_session_settings(spark, default_charsets, tmp_path):
+    lines, arrivals, visits = (table(spark, t) for t in ("export_lines", "export_arrivals", "stop_visits"))
+    ingestion.ingest_exports(lines, arrivals, str(tmp_path))
+    assert all(r.new_values for r in refitting.feature_drift(visits, str(tmp_path)).collect())
