@@ -125,3 +125,10 @@ def test_drift_needs_no_session_settings(spark, default_charsets, tmp_path):
     lines, arrivals, visits = (table(spark, t) for t in ("export_lines", "export_arrivals", "stop_visits"))
     ingestion.ingest_exports(lines, arrivals, str(tmp_path))
     assert all(r.new_values for r in refitting.feature_drift(visits, str(tmp_path)).collect())
+
+
+def test_refitting_needs_no_session_settings(spark, default_charsets, tmp_path):
+    lines, arrivals, visits = (table(spark, t) for t in ("export_lines", "export_arrivals", "stop_visits"))
+    exported = ingestion.ingest_exports(lines, arrivals, str(tmp_path / "table")).rows
+    rows = refitting.refit_with_exports(visits, exported, refitting.ModelStore(spark, str(tmp_path / "models")), preset=SMALL)
+    assert sum(r.is_best for r in rows.collect()) == 1
