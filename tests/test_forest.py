@@ -67,3 +67,20 @@ def test_saved_forest_and_scaled_features(spark, rows, tmp_path):
     assert sorted(moved) == sorted(p for _, p in predictions(model, rows))
     with pytest.raises(ValueError):
         forest.fit_forest(rows.where("y IS NULL"), ["a"], "y")
+
+
+def test_a_packed_tree_keeps_its_leaves():
+    draw = np.random.default_rng(5)
+    cells = draw.integers(0, 900, (3, 5000)).astype(np.uint16)
+    tree, _ = forest.grow(cells, draw.integers(0, 9, 5000).astype(float), np.ones(5000), forest.Rules())
+    again = forest.Tree.unpacked(*tree.packed())
+    assert (again.value[again.leaves(cells)] == tree.value[tree.leaves(cells)].astype(np.float32)).all()
+    assert 2 * sum(map(len, tree.packed())) < sum(map(len, tree.to_bytes()))
+
+
+def test_few_trees_at_once_give_the_same_forest(rows, monkeypatch):
+    whole = forest.fit_forest(rows, ["a", "b"], "y", trees=5, max_depth=5)
+    monkeypatch.setattr(forest, "ROWS_UNDER_WAY", 1)
+    monkeypatch.setattr(forest, "LEAST_TREES", 2)
+    parts = forest.fit_forest(rows, ["a", "b"], "y", trees=5, max_depth=5)
+    assert [t.to_bytes() for t in parts.trees] == [t.to_bytes() for t in whole.trees]
