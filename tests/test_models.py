@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from table_checks import data_dir
 from ridecount.jobs import modelling, outputs
+from ridecount.operators import models
 from ridecount.plans import forecasting
 from ridecount.schema import BASELINE_FEATURES, KEY, LABEL
 
@@ -125,3 +126,9 @@ def test_saved_scoring_model_gives_the_same_counts(spark, tmp_path):
     assert first.count() == to_score.count()
     assert first.where(F.col(LABEL).isNull()).count() == 0
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+
+
+def test_training_parts_stay_few_on_large_tables(spark):
+    for rows, parts in ((1_000, 16), (3_000_000, 16), (10_000_000, 20)):
+        dealt = models.spread(spark.range(rows).select("id", F.col("id").alias("order")), "order")
+        assert dealt.rdd.getNumPartitions() == parts
