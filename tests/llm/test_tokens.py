@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -122,6 +123,32 @@ def test_packing_keeps_every_piece_within_capacities(spark):
         assert [at for at, _ in held] == np.cumsum([0] + [n for _, n in held])[:-1].tolist()
 
 
+def test_packing_tasks_free_what_encoding_remembered(spark):
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    before = {name: spark.conf.get(name) for name in settings}
+
+    def remembered(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(segments._loaded)] * batch.num_rows, pa.int64())], ["n"])
+
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        docs = spark.range(1000).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+        pieces = packing.token_pieces(docs, jobs.vocabulary("byte_bpe_50k.json"), 2, 100)
+        rows = packing.pack(pieces, 100).collect()
+        # More tasks than workers, so that each worker answers.
+        assert spark.range(0, 64, 1, 64).mapInArrow(remembered, "n long").agg({"n": "max"}).first()[0] == 0
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    encode = library("byte_bpe_50k.json")
+    assert {r.doc_id: r.ids for r in rows} == {i: np.array([*encode(f"word {i}"), 2], "<u4").tobytes() for i in range(1000)}
+    places = sorted((r.sequence_id, r.offset, r.length) for r in rows)
+    assert all(at == (0 if one != other else end + size) for (one, end, size), (other, at, _) in zip([(None, 0, 0), *places], places))
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_is_close_to_the_least_number(rule):
     length = np.random.default_rng(3).integers(1, 700, 3000)
