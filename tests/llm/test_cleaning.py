@@ -127,6 +127,14 @@ def test_vector_links_match_brute_force(spark, monkeypatch, chunk):
     assert sum(links.values()) > 100
 
 
+def test_measured_texts_are_not_passed_on(spark, monkeypatch):
+    monkeypatch.setattr(quality, "MEASURED_AT_ONCE", 20)
+    rows = [(i, "one two three " * i) for i in range(6)] + [(6, None)]
+    measured = quality.measure(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert measured.columns == ["doc_id", *quality.COUNTS]
+    assert {r.doc_id: r.n_words for r in measured.collect()} == {**{i: 3 * i for i in range(6)}, 6: 0}
+
+
 def test_quality_rejects_outliers_of_their_group_only(spark):
     draw = np.random.default_rng(4)
     plain = lambda n: " ".join(f"word{i}" for i in draw.integers(0, 10**6, n))
