@@ -210,6 +210,16 @@ def test_pages_are_compared_with_the_nearest_other_urls(spark):
     assert found == {i: text.strip() for i, text in own.items()}
 
 
+def test_the_article_of_a_page_is_what_its_neighbours_do_not_have(spark):
+    story = "<article><h2>Story of the week</h2><p>" + "A long story that every page of the site shows. " * 2 + "</article>"
+    other = "<p>The site</p><article><h1>Title {0}</h1><p>By the editors</p><p>What only page {0} says, in a few words more.</article>"
+    rows = [(i, f"http://a.b/{i}", (story if i < 9 else "") + other.format(i)) for i in range(10)]
+    rows += [(i + 20, f"http://c.d/{i}", other.format(i)) for i in range(2)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert found == {i: f"Title {i % 20}\nBy the editors\nWhat only page {i % 20} says, in a few words more." for i, _, _ in rows}
+
+
 @pytest.mark.parametrize("page, text", [
     ("<script>var a = '<article >'</script><!-- <main> --><p>Loose text</p>", "Loose text"),
     ("<p>Own text</p><article class='comment'><p>Nice!</p></article>", "Own text"),
