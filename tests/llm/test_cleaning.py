@@ -132,7 +132,10 @@ def test_measured_texts_are_not_passed_on(spark, monkeypatch):
     rows = [(i, "one two three " * i) for i in range(6)] + [(6, None)]
     measured = quality.measure(spark.createDataFrame(rows, "doc_id long, text string"))
     assert measured.columns == ["doc_id", *quality.COUNTS]
-    assert {r.doc_id: r.n_words for r in measured.collect()} == {**{i: 3 * i for i in range(6)}, 6: 0}
+    expected = {**{i: 3 * i for i in range(6)}, 6: 0}
+    assert {r.doc_id: r.n_words for r in measured.collect()} == expected
+    whole = spark.createDataFrame([(row,) for row in rows], "row struct<doc_id: long, text: string>")
+    assert {r.row.doc_id: r.n_words for r in quality.measure(whole, inside="row").collect()} == expected
 
 
 def test_quality_rejects_outliers_of_their_group_only(spark):
