@@ -57,6 +57,18 @@ def test_draws_have_the_mean_of_a_bootstrap_sample():
     assert (forest.drawn_times(ids, ids * 0 + 1, 3, 42) != forest.drawn_times(ids, ids * 0 + 1, 4, 42)).mean() > 0.4
 
 
+def test_a_task_passes_on_one_sum_per_node_however_many_blocks_it_reads(rows):
+    edges = forest.bin_edges(rows, ["a", "b"])
+    binned = forest.binned_rows(rows.where("y IS NOT NULL"), ["a", "b"], "y", edges)
+    blocks = forest.training_blocks(binned.repartition(3), forest.fill_bins(edges, [None, None])).toArrow().to_batches()
+    assert sum(b.num_rows for b in blocks) > 1
+    nodes = {0: [(0, {})], 1: [(1, {0: (0, 40)}), (2, {0: (41, 65535)})]}
+    found = [r for b in forest.summed_nodes(iter(blocks), nodes, 2, forest.BINS + 1, False, 42) for r in b.to_pylist()]
+    assert [(r["tree"], r["node"]) for r in found] == [(0, 0), (1, 1), (1, 2)]
+    counts = [forest._numbers_of(r["rows"]).reshape(2, -1).sum(axis=1).tolist() for r in found]
+    assert counts[0] == [2701.0, 2701.0] == [x + y for x, y in zip(counts[1], counts[2])] and min(counts[1]) > 0
+
+
 def test_saved_forest_and_scaled_features(spark, rows, tmp_path):
     model = forest.fit_forest(rows, ["a", "b"], "y", trees=3, max_depth=6)
     model.save(spark, str(tmp_path / "model"))
