@@ -42,6 +42,13 @@ def test_segments_encode_like_whole_texts(text):
     assert b"".join(v[2] for v in values) == text.encode()
 
 
+def test_counting_tokens_keeps_numbers_and_no_texts():
+    text = "One two-three,  4 \n\nfünf six's one"
+    ids = [value[0] for value in prefix_bpe.bpe_memory(RANKS, jobs.BYTE_BPE_PATTERN).values(text)]
+    counts = prefix_bpe.count_memory(RANKS, jobs.BYTE_BPE_PATTERN)
+    assert counts.values(text) == ids == counts.values(text)
+
+
 def test_prefix_encoding_follows_edits():
     draw = random.Random(1)
     for _ in range(60):
